@@ -236,6 +236,9 @@ _DECLARED = (
 # All tables by name, parents before their children.
 TABLES = {table.name: table for table in _DECLARED}
 
+# The tables that other tables point to.
+PARENT_TABLES = tuple(dict.fromkeys(f.parent for table in _DECLARED for f in table.foreign_keys))
+
 # The tables that reports read. Employees and suppliers only take part in loads.
 REPORTING_TABLES = tuple(name for name in TABLES if name not in ("employees", "suppliers"))
 

@@ -17,8 +17,9 @@ import json
 import os
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,14 @@ class Warehouse:
         months = self._scan(name).filter(F.col(_MONTH).between(first.replace(day=1), last))
         return months.filter(F.col(dated_by).between(first, last)).drop(_WRITE_ID, _MONTH)
 
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The size of each table as read back, in one job; 0 for a table that is not there."""
+        counts = dict.fromkeys(names, 0)
+        tagged = [self._scan(name).select(F.lit(name).alias("name")) for name in counts if name in self]
+        if tagged:
+            counts.update(reduce(DataFrame.union, tagged).groupBy("name").count().collect())
+        return counts
+
     def commit(
         self,
         *,
