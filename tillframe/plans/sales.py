@@ -35,6 +35,11 @@ def today(tables: Tables) -> Column:
     return tables.customer_orders.agg(F.max("order_date")).scalar()
 
 
+def known_today(tables: Tables) -> Column:
+    """The latest order date as a literal, looked up now, for work that spans several Spark jobs."""
+    return F.lit(tables.customer_orders.agg(F.max("order_date").cast("string")).first()[0]).cast("date")
+
+
 def completed(orders: DataFrame) -> DataFrame:
     return orders.filter("status = 'completed'")
 
