@@ -18,6 +18,27 @@ def line_revenue() -> Column:
     return F.expr("quantity * (unit_price * ((100 - discount_pct) * 0.01))")
 
 
+def revenue_sum(where: Column | None = None) -> Column:
+    """Aggregate: the exact sum of :func:`line_revenue` over the lines that meet ``where``, or null.
+
+    This is the inner loop of most reports, and Spark adds 38-digit decimals at half the speed of
+    integers. So each line's value is split into millions, whole units and millionths, which are
+    summed as 64-bit integers and put together once per group. No part of any valid line overflows,
+    nor any sum of up to nine trillion lines.
+    """
+    quantity = F.col("quantity") if where is None else F.when(where, F.col("quantity"))
+    unit = "bigint(unit_price * 100) * (10000 - bigint(discount_pct * 100))"
+    million = F.lit(1_000_000)
+    millionths = quantity * F.expr(f"{unit} % 1000000")
+    whole = quantity * F.expr(f"{unit} div 1000000") + F.call_function("div", millionths, million)
+    total = (
+        F.sum(F.call_function("div", whole, million)) * F.expr("1000000BD")
+        + F.sum(whole % million)
+        + F.sum(millionths % million) * F.expr("0.000001")
+    )
+    return total.cast(EXACT)
+
+
 def catalogue_margin_pct() -> Column:
     """A product's list price less its cost, as a percentage of the price. It can be negative."""
     return percent(F.expr("list_price - unit_cost"), "list_price")

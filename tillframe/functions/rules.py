@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillframe.model import TABLES, Field
+from tillframe.model import TABLES, Field, Table
 
 # The spellings that each type accepts, once outer spaces are dropped. Spark's own casts are
 # laxer: they would take '2025' for a date and '1e3' for a price.
@@ -27,10 +27,29 @@ FALSE_PATTERN = r"(?i)\A(?:false|f|no|n|off|0)\z"
 # Holds the value of every column that has a bound.
 BOUNDED = "decimal(12,2)"
 
+# The faults that a single cell can have, by precedence. As in a CHECK, a null outcome passes.
+CELL_FAULTS = {
+    "type": "raw_value IS NOT NULL AND stored_value IS NULL",
+    "length": "rule.max_length < char_length(raw_value)",
+    "not_null": (
+        "raw_value IS NULL AND NOT rule.nullable"
+        " AND (given OR (rule.default IS NULL AND NOT rule.generated))"
+    ),
+    "domain": "NOT array_contains(rule.allowed, raw_value)",
+    "range": (
+        f"rule.minimum > try_cast(stored_value AS {BOUNDED})"
+        f" OR rule.maximum < try_cast(stored_value AS {BOUNDED})"
+    ),
+}
+
+# All faults that a row can have on its own, by precedence. A row with none of them is sound.
+ROW_FAULTS = ("shape", *CELL_FAULTS, "dates")
+
 _RULE = (
     "struct<name: string, type: string, max_length: int, allowed: array<string>,"
     f" minimum: {BOUNDED}, maximum: {BOUNDED}, default: string, parent: string,"
-    " nullable: boolean, generated: boolean>"
+    " nullable: boolean, generated: boolean, place: int,"
+    " starts_period: boolean, ends_period: boolean>"
 )
 _TYPES = list(dict.fromkeys(field.type for table in TABLES.values() for field in table.fields))
 
@@ -41,10 +60,20 @@ def _of_target_table(values: dict[str, object], value_type: str) -> Column:
     return F.try_element_at(by_table, F.col("target_table"))
 
 
+def _rule(table: Table, field: Field) -> dict[str, object]:
+    start, end = table.period or (None, None)
+    return asdict(field) | {
+        "type": field.type.simpleString(),
+        "place": table.fields.index(field),
+        "starts_period": field.name == start,
+        "ends_period": field.name == end,
+    }
+
+
 def column_rules(wanted: Callable[[Field], object] = lambda field: True) -> Column:
     """The rules of the ``wanted`` columns of the row's target table, in declared order."""
     rules = {
-        name: [asdict(f) | {"type": f.type.simpleString()} for f in table.fields if wanted(f)]
+        name: [_rule(table, field) for field in table.fields if wanted(field)]
         for name, table in TABLES.items()
     }
     return _of_target_table(rules, f"array<{_RULE}>")
@@ -58,11 +87,13 @@ def is_well_formed() -> Column:
     return F.coalesce((names == values) & (names == recognised), F.lit(False))
 
 
-def omits_generated_key() -> Column:
-    """Whether the row is well-formed and leaves its single-column key for the load to number."""
-    keys = {name: table.key[0] for name, table in TABLES.items() if table.fields[0].generated}
-    omitted = ~F.array_contains("column_names", _of_target_table(keys, "string"))
-    return F.coalesce(omitted, F.lit(False)) & is_well_formed()
+def is_given(column_name: Column) -> Column:
+    return F.array_contains("column_names", column_name)
+
+
+def raw_value(column_name: Column) -> Column:
+    """The text that the row gives for a column; null if it gives null or omits the column."""
+    return F.get("column_values", F.array_position("column_names", column_name).cast("int") - 1)
 
 
 def converted(text: Column, data_type: T.DataType) -> Column:
@@ -79,59 +110,23 @@ def converted(text: Column, data_type: T.DataType) -> Column:
     return F.when(bare.rlike(patterns.get(type(data_type), INTEGER_PATTERN)), bare.try_cast(data_type))
 
 
-def offered_cell(rule: Column) -> Column:
-    """What the row offers for one column: the ``rule``, whether it is ``given``, its ``raw`` text."""
-    place = F.array_position("column_names", rule["name"]).cast("int")
-    raw = F.get("column_values", place - 1)
-    return F.struct(rule.alias("rule"), (place > 0).alias("given"), raw.alias("raw"))
-
-
-def stored_value(cell: Column) -> Column:
-    """The value that a cell would store, as plain text; null if it is null or unreadable.
+def typed_value(field: Field) -> Column:
+    """The value that the row stores in one known column.
 
     Only an omitted column takes its default: an explicit null stays null.
     """
-    rule, raw = cell["rule"], cell["raw"]
-    type_name = rule["type"]
-    stored = F.when(~cell["given"], rule["default"])
+    name = F.lit(field.name)
+    text = raw_value(name)
+    if field.default is not None:
+        text = F.when(is_given(name), text).otherwise(field.default)
+    return converted(text, field.type)
+
+
+def stored_text() -> Column:
+    """The same as plain text, for a cell of any column: a ``rule``, ``given`` and ``raw_value``."""
+    raw, type_name = F.col("raw_value"), F.col("rule.type")
+    stored = F.when(~F.col("given"), F.col("rule.default"))
     for data_type in _TYPES:
         text = converted(raw, data_type).cast("string")
         stored = stored.when(type_name == data_type.simpleString(), text)
     return stored
-
-
-def is_unreadable(cell: Column, stored: Column) -> Column:
-    return cell["raw"].isNotNull() & stored.isNull()
-
-
-def is_too_long(cell: Column, stored: Column) -> Column:
-    return cell["rule"]["max_length"] < F.char_length(stored)
-
-
-def is_missing(cell: Column, stored: Column) -> Column:
-    rule = cell["rule"]
-    excused = rule["nullable"] | (rule["generated"] & ~cell["given"])
-    return cell["raw"].isNull() & stored.isNull() & ~excused
-
-
-def is_unlisted(cell: Column, stored: Column) -> Column:
-    return ~F.array_contains(cell["rule"]["allowed"], stored)
-
-
-def is_out_of_range(cell: Column, stored: Column) -> Column:
-    minimum, maximum = cell["rule"]["minimum"], cell["rule"]["maximum"]
-    number = stored.try_cast(BOUNDED)
-    return (minimum > number) | (maximum < number)
-
-
-# The faults that a single value can have, by precedence. As in SQL, a null outcome passes.
-CELL_FAULTS: dict[str, Callable[[Column, Column], Column]] = {
-    "type": is_unreadable,
-    "length": is_too_long,
-    "not_null": is_missing,
-    "domain": is_unlisted,
-    "range": is_out_of_range,
-}
-
-# All faults that a row can have on its own, by precedence. A row with none of them is sound.
-ROW_FAULTS = ("shape", *CELL_FAULTS, "dates")

@@ -1,99 +1,98 @@
-"""Staged inserts read under the model: value by value, or row by row."""
+"""Staged inserts read under the model: value by value, or insert by insert."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions import rules
 from tillframe.functions.rules import CELL_FAULTS, ROW_FAULTS
-from tillframe.model import TABLES, Field, Table
-from tillframe.operators.running import number_rows
+from tillframe.model import STAGED_SCHEMA, TABLES, Field, Table
+from tillframe.operators.running import over_earlier_rows
 
 # Stands for the target table of rows that name none of the thirteen.
 UNKNOWN_TABLE = "unknown"
 
+# Every table has its key and foreign keys among this many leading columns.
+_ID_PLACES = 1 + max(t.fields.index(field) for t in TABLES.values() for field in t.foreign_keys)
+
 
 def once(rows: DataFrame, *more_keys: str) -> DataFrame:
     """Drop redeliveries. Copies are merged within each task first, so a flood of them is cheap."""
     return rows.dropDuplicates(["row_no", *more_keys])
 
 
-def table_name() -> Column:
-    target = F.col("target_table")
-    return F.when(target.isin(list(TABLES)), target).otherwise(UNKNOWN_TABLE)
-
-
 def cells(staged: DataFrame, wanted: Callable[[Field], object]) -> DataFrame:
-    """One row per well-formed delivery and ``wanted`` column, with its ``cell`` and ``stored`` value."""
+    """One row per well-formed delivery and ``wanted`` column of its table.
+
+    Each has the column's ``rule`` and ``column_name``, whether it was ``given``, its ``raw_value``
+    and its ``stored_value``.
+    """
     tables = [name for name, table in TABLES.items() if any(map(wanted, table.fields))]
-    return (
-        staged.filter(F.col("target_table").isin(tables) & rules.is_well_formed())
-        .withColumn("rule", F.explode(rules.column_rules(wanted)))
-        .select(
-            "row_no",
-            F.col("rule.name").alias("column_name"),
-            "target_table",
-            rules.offered_cell(F.col("rule")).alias("cell"),
-        )
-        .withColumn("stored", rules.stored_value(F.col("cell")))
-    )
+    examined = staged.filter(F.col("target_table").isin(tables) & rules.is_well_formed())
+    return _with_values(examined.withColumn("rule", F.explode(rules.column_rules(wanted))))
+
 
+def inspect_inserts(staged: DataFrame) -> DataFrame:
+    """One narrow row per insert, however often it was delivered, with what the model makes of it.
 
-def inspect_rows(staged: DataFrame) -> DataFrame:
-    """Add to every delivery what the model makes of it, without a shuffle.
+    - ``table_name`` is its ``target_table``, or ``unknown``.
+    - ``faults`` has one bit for each row fault; ``fault`` names the first, or is null.
+    - ``ids`` lists the numbers in its leading columns, where the keys and foreign keys are.
+    - ``omits_key`` says whether it waits for a generated key.
 
-    ``stored`` lists its values in declared order, and is null unless the row is well-formed.
-    ``faults`` has one bit for each row fault, and ``fault`` names the first, or is null.
+    Judging exploded cells and folding them again keeps the work in generated code, and the fold
+    happens before the shuffle, which therefore carries a few numbers per insert and no text.
     """
+    rule_list = F.when(rules.is_well_formed(), rules.column_rules())
+    all_cells = _with_values(staged.withColumn("rule", F.explode_outer(rule_list)))
 
-    def cell_faults(cell: Column, stored: Column) -> Column:
-        bits = [_bit_if(broken(cell, stored), fault) for fault, broken in CELL_FAULTS.items()]
-        return reduce(Column.bitwiseOR, bits)
+    broken = {"shape": "rule IS NULL", **CELL_FAULTS}
+    bits = " | ".join(f"IF({condition}, {_bit(fault)}, 0)" for fault, condition in broken.items())
 
-    offered = F.when(rules.is_well_formed(), F.transform(rules.column_rules(), rules.offered_cell))
-    value_faults = F.aggregate(
-        F.zip_with("_cells", "stored", cell_faults),
-        _bit_if(_ends_before_start(), "dates"),
-        lambda found, more: found.bitwiseOR(more),
-    )
+    def stored_where(condition: str, data_type: str) -> str:
+        return f"max(IF({condition}, CAST(stored_value AS {data_type}), NULL))"
+
+    start, end = (stored_where(f"rule.{side}_period", "date") for side in ("starts", "ends"))
+    ids = [
+        stored_where(f"rule.place = {place} AND rule.type = 'bigint'", "bigint")
+        for place in range(_ID_PLACES)
+    ]
+    target = F.col("target_table")
     return (
-        staged.withColumn("_cells", offered)
-        .withColumn("stored", F.transform("_cells", rules.stored_value))
-        .withColumn("faults", F.coalesce(value_faults, F.lit(_bit("shape"))))
+        all_cells.groupBy("row_no", "target_table")
+        .agg(
+            F.expr(f"bit_or({bits}) | IF({end} < {start}, {_bit('dates')}, 0)").alias("faults"),
+            F.array(*map(F.expr, ids)).alias("ids"),
+            F.expr("bool_or((rule.generated AND NOT given) IS TRUE)").alias("omits_key"),
+        )
         .withColumn("fault", F.coalesce(*[F.when(has_fault(fault), fault) for fault in ROW_FAULTS]))
-        .drop("_cells")
+        .withColumn("table_name", F.when(target.isin(*TABLES), target).otherwise(UNKNOWN_TABLE))
     )
 
 
-def has_fault(fault: str) -> Column:
-    """Whether an inspected row has this fault, first or not."""
-    return F.expr(f"faults & {_bit(fault)} != 0")
-
-
-def typed_value(table: Table, column: str) -> Column:
-    """One stored value of an inspected row of ``table``, with its declared type and name."""
-    place = table.columns.index(column)
-    return F.get("stored", place).try_cast(table.fields[place].type).alias(column)
+def with_first_fault(staged: DataFrame) -> DataFrame:
+    """Each insert once and unchanged, with its first row ``fault``, which is null if it is sound."""
+    faults = inspect_inserts(staged).filter("fault IS NOT NULL").select("row_no", "fault")
+    return once(staged.select(STAGED_SCHEMA.names)).join(faults, "row_no", "left")
 
 
-def typed_values(table: Table) -> list[Column]:
-    return [typed_value(table, column) for column in table.columns]
+def has_fault(fault: str) -> Column:
+    """Whether an inspected insert has this fault, first or not."""
+    return F.expr(f"faults & {_bit(fault)} != 0")
 
 
-def given_key(assigned_id: Column | None = None) -> Column:
-    """An inspected row's key as a struct of ``key_1`` and, if it is composite, ``key_2``.
+def insert_key(assigned_id: Column | None = None) -> Column:
+    """An inspected insert's key, or null if a part of it is missing or unreadable.
 
-    The key is null if a part of it is missing or unreadable and there is no ``assigned_id``.
+    ``assigned_id`` stands in for a key that was omitted.
     """
-    composite = F.col("target_table").isin([t.name for t in TABLES.values() if t.key_width == 2])
-    first = F.coalesce(F.get("stored", 0).try_cast("long"), F.lit(assigned_id))
-    second = F.when(composite, F.get("stored", 1).try_cast("long"))
+    composite = F.col("table_name").isin([t.name for t in TABLES.values() if t.key_width == 2])
+    first, second = F.coalesce(F.get("ids", 0), F.lit(assigned_id)), F.get("ids", 1)
     whole = first.isNotNull() & (~composite | second.isNotNull())
-    return F.when(whole, key_struct(first, second))
+    return F.when(whole, key_struct(first, F.when(composite, second)))
 
 
 def key_struct(first: Column, second: Column | None = None) -> Column:
@@ -101,37 +100,29 @@ def key_struct(first: Column, second: Column | None = None) -> Column:
     return F.struct(first.alias("key_1"), F.lit(second).cast("long").alias("key_2"))
 
 
-def generated_ids(staged: DataFrame, last_ids: Mapping[str, int] | None = None) -> DataFrame:
-    """Number the inserts that omit their key: per table, without gaps, in ``row_no`` order.
+def with_assigned_ids(inserts: DataFrame, last_ids: Mapping[str, int] | None = None) -> DataFrame:
+    """Number the inspected inserts that omit their key: per table, without gaps, by ``row_no``.
 
     ``last_ids`` holds the highest number that each table has handed out before. As with a database
     sequence, a row uses up its number even if it is refused, and given keys use up none.
     """
-    waiting = once(staged.filter(rules.omits_generated_key()).select("row_no", "target_table"))
-    numbered = number_rows(waiting, ["row_no"], "assigned_id", group=["target_table"])
-    starts = [F.when(F.col("target_table") == name, last) for name, last in (last_ids or {}).items()]
-    return numbered.select(
-        "row_no",
-        "target_table",
-        (F.col("assigned_id") + F.coalesce(*starts, F.lit(0))).alias("assigned_id"),
-    )
+    earlier = {"assigned_id": ("sum", F.col("omits_key").cast("int"))}
+    counted = over_earlier_rows(inserts, ["row_no"], earlier, group=["table_name"])
+    starts = [F.when(F.col("table_name") == name, last) for name, last in (last_ids or {}).items()]
+    number = F.coalesce(*starts, F.lit(0)) + F.col("assigned_id") + 1
+    return counted.withColumn("assigned_id", F.when(F.col("omits_key"), number))
 
 
-def _bit(fault: str) -> int:
-    return 1 << ROW_FAULTS.index(fault)
+def typed_values(table: Table) -> list[Column]:
+    """The stored values of a well-formed staged row for ``table``, under its declared schema."""
+    return [rules.typed_value(field).alias(field.name) for field in table.fields]
 
 
-def _bit_if(broken: Column, fault: str) -> Column:
-    return F.when(broken, _bit(fault)).otherwise(0)
+def _with_values(ruled: DataFrame) -> DataFrame:
+    name = F.col("rule.name")
+    sent = {"column_name": name, "given": rules.is_given(name), "raw_value": rules.raw_value(name)}
+    return ruled.withColumns(sent).withColumn("stored_value", rules.stored_text())
 
 
-def _ends_before_start() -> Column:
-    reversed_periods = [
-        F.when(
-            F.col("target_table") == table.name,
-            typed_value(table, table.period[1]) < typed_value(table, table.period[0]),
-        )
-        for table in TABLES.values()
-        if table.period
-    ]
-    return F.coalesce(*reversed_periods)
+def _bit(fault: str) -> int:
+    return 1 << ROW_FAULTS.index(fault)

@@ -14,10 +14,10 @@ from tillframe.functions.dates import month_of
 from tillframe.functions.money import (
     amounts,
     growth_pct,
-    line_revenue,
     or_zero,
     percent,
     ratio,
+    revenue_sum,
     rounded,
     sums,
 )
@@ -29,13 +29,14 @@ from tillframe.plans.sales import (
     contact_counts,
     first_two_purchases,
     in_either_year,
+    line_totals,
     product_volumes,
     promotion_candidates,
     purchases,
+    revenue_in_year,
     sales,
     sales_by,
     sold_lines,
-    sum_in_year,
 )
 from tillframe.sources.tables import Source, open_tables
 
@@ -78,10 +79,10 @@ def category_margin(spark: SparkSession, source: Source) -> DataFrame:
     return (
         sold_lines(tables)
         .groupBy("product_id")
-        .agg(*sums("quantity", "revenue"))
+        .agg(*line_totals())
         .join(catalogue(tables), "product_id")
         .groupBy("category")
-        .agg(*sums("revenue"), F.sum(F.expr("quantity * unit_cost")).alias("cost"))
+        .agg(*sums("revenue"), F.sum(F.expr("units * unit_cost")).alias("cost"))
         .withColumn("profit", F.col("revenue") - F.col("cost"))
         .select(
             "category",
@@ -199,8 +200,8 @@ def category_growth(
         sold_lines(tables, "order_date", where=in_either_year(base_year, target_year))
         .groupBy("product_id")
         .agg(
-            sum_in_year("revenue", base_year).alias("base_revenue"),
-            sum_in_year("revenue", target_year).alias("target_revenue"),
+            revenue_in_year(base_year).alias("base_revenue"),
+            revenue_in_year(target_year).alias("target_revenue"),
         )
         .join(catalogue(tables), "product_id")
         .groupBy("category")
@@ -246,7 +247,7 @@ def high_margin_low_volume(
     """
     tables = open_tables(spark, source)
     lines = sold_lines(tables) if completed_only else tables.order_lines
-    volumes = product_volumes(catalogue(tables), lines, F.sum(line_revenue()).alias("revenue"))
+    volumes = product_volumes(catalogue(tables), lines, revenue_sum().alias("revenue"))
     shown = volumes.select("product", "category", "margin_pct", "units_sold", *amounts("revenue"))
     return (
         promotion_candidates(shown)

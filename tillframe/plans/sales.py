@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.dates import calendar_days, in_year
-from tillframe.functions.money import catalogue_margin_pct, line_revenue, or_zero, sums
+from tillframe.functions.money import catalogue_margin_pct, or_zero, revenue_sum, sums
 from tillframe.operators.joins import lookup
 from tillframe.operators.quantiles import medians
 from tillframe.operators.running import first_rows
@@ -50,7 +50,7 @@ def purchases(tables: Tables) -> DataFrame:
 
 def order_revenue(tables: Tables) -> DataFrame:
     """``order_id`` and ``revenue`` of every order that has lines, whatever its status."""
-    return tables.order_lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"))
+    return tables.order_lines.groupBy("order_id").agg(revenue_sum().alias("revenue"))
 
 
 def sales(tables: Tables) -> DataFrame:
@@ -69,14 +69,22 @@ def sales_by(tables: Tables, *keys: Column | str) -> DataFrame:
 def sold_lines(
     tables: Tables, *order_columns: Column | str, where: Column | None = None
 ) -> DataFrame:
-    """The lines of completed orders, with their ``revenue`` and the named columns of the order.
+    """The lines of completed orders, with the named columns of the order.
 
     ``where`` narrows the orders before the join.
     """
     orders = purchases(tables) if where is None else purchases(tables).filter(where)
     parents = orders.select("order_id", *order_columns)
-    lines = lookup(tables.order_lines, parents, "order_id", spread_by="line_id")
-    return lines.withColumn("revenue", line_revenue())
+    return lookup(tables.order_lines, parents, "order_id", spread_by="line_id")
+
+
+def line_totals() -> list[Column]:
+    """Aggregates over order lines: their number as ``lines``, their ``units`` and ``revenue``."""
+    return [
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        revenue_sum().alias("revenue"),
+    ]
 
 
 def sum_in_year(column: str, year: int) -> Column:
@@ -84,6 +92,11 @@ def sum_in_year(column: str, year: int) -> Column:
     return F.sum(F.when(in_year("order_date", year), F.col(column)))
 
 
+def revenue_in_year(year: int) -> Column:
+    """The revenue of the lines ordered in ``year``; null if there are none."""
+    return revenue_sum(where=in_year("order_date", year))
+
+
 def in_either_year(base_year: int, target_year: int) -> Column:
     return in_year("order_date", base_year) | in_year("order_date", target_year)
 
