@@ -68,3 +68,8 @@ def _same(one, other):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder):
+    """Every file below ``folder`` with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

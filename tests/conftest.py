@@ -1,11 +1,15 @@
 """One Spark session for all tests, and the folders of the generated tables."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.builders import awkward_chain, hand_worked_chain, write_tables
+from tests.compare import AS_IF_LARGE, settings
 from tillframe.session import build_session
+from tillframe.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -42,3 +48,45 @@ def medium_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_chain())
+
+
+@pytest.fixture(scope="session")
+def hand_worked_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hand-worked"), **hand_worked_chain())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """No broadcasts, many partitions, and a time zone far from UTC."""
+    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        yield
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which the job inside is stopped after writing, at its first commit that matches."""
+
+    @contextmanager
+    def stop(when=lambda state: True):
+        write_commit = Warehouse._write_commit
+
+        def fail(warehouse, state):
+            if when(state):
+                raise InterruptedError("stopped for the test")
+            write_commit(warehouse, state)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Warehouse, "_write_commit", fail)
+            yield
+
+    return stop

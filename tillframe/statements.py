@@ -6,12 +6,16 @@ them: they say what a result is, and the tests hold the Spark code to that.
 
 from __future__ import annotations
 
-from importlib.resources import files
+from functools import cache
+from pathlib import Path
 
-_PACKAGES = ("plans", "loading", "publishing", "sources", "streaming", "models")
 _USES = "-- uses:"
 
 
+def statement_names() -> list[str]:
+    return list(_paths())
+
+
 def statement(name: str) -> str:
     """The complete SQL for the result called ``name``."""
     return with_definitions(_read(name))
@@ -35,9 +39,10 @@ def with_definitions(sql: str) -> str:
     return f"WITH {named}\nSELECT * FROM (\n{sql})"
 
 
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+
+
 def _read(name: str) -> str:
-    for package in _PACKAGES:
-        path = files("tillframe") / package / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement is called {name}")
+    return _paths()[name].read_text(encoding="utf-8")
