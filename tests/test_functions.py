@@ -73,7 +73,7 @@ def test_conversions_accept_exactly_the_declared_spellings(spark, ansi):
     types = list({field.type for table in TABLES.values() for field in table.fields})
     staged = local_table(spark, [(text,) for text in texts], "text string").repartition(2)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        values = [converted(F.col("text"), t).alias(t.simpleString()) for t in types]
+        values = [converted("text", t).alias(t.simpleString()) for t in types]
         found = tuples(staged.select("text", *values))
     for text, *stored in found:
         expected = [read_value(text, data_type) for data_type in types]

@@ -138,7 +138,7 @@ def _contents(spark, baskets):
 
 
 def test_tiles_make_each_pair_once(spark):
-    pairs = pair_in_tiles(spark.range(200), [], "id", F.lit(200))
+    pairs = pair_in_tiles(spark.range(200), [], "id", F.lit(5))
     assert in_order(pairs.selectExpr("a.id AS a", "b.id AS b")) == list(combinations(range(200), 2))
 
 

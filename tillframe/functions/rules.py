@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,27 +87,12 @@ def is_well_formed() -> Column:
     return F.coalesce((names == values) & (names == recognised), F.lit(False))
 
 
-def is_given(column_name: Column) -> Column:
-    return F.array_contains("column_names", column_name)
-
-
-def raw_value(column_name: Column) -> Column:
-    """The text that the row gives for a column; null if it gives null or omits the column."""
-    return F.get("column_values", F.array_position("column_names", column_name).cast("int") - 1)
-
-
-def converted(text: Column, data_type: T.DataType) -> Column:
-    """The text as a value of ``data_type``, or null if it is unreadable.
+def converted(column: str, data_type: T.DataType) -> Column:
+    """The text in ``column`` as a value of ``data_type``, or null if it is unreadable.
 
     Extra decimals are rounded half away from zero; a number that does not fit is unreadable.
     """
-    if isinstance(data_type, T.StringType):
-        return text
-    bare = F.trim(text)
-    if isinstance(data_type, T.BooleanType):
-        return F.when(bare.rlike(TRUE_PATTERN), True).when(bare.rlike(FALSE_PATTERN), False)
-    patterns = {T.DateType: DATE_PATTERN, T.DecimalType: DECIMAL_PATTERN}
-    return F.when(bare.rlike(patterns.get(type(data_type), INTEGER_PATTERN)), bare.try_cast(data_type))
+    return F.expr(_converted(column, data_type))
 
 
 def typed_value(field: Field) -> Column:
@@ -115,18 +100,48 @@ def typed_value(field: Field) -> Column:
 
     Only an omitted column takes its default: an explicit null stays null.
     """
-    name = F.lit(field.name)
-    text = raw_value(name)
+    name = f"'{field.name}'"
+    text = _raw_value(name)
     if field.default is not None:
-        text = F.when(is_given(name), text).otherwise(field.default)
-    return converted(text, field.type)
-
-
-def stored_text() -> Column:
-    """The same as plain text, for a cell of any column: a ``rule``, ``given`` and ``raw_value``."""
-    raw, type_name = F.col("raw_value"), F.col("rule.type")
-    stored = F.when(~F.col("given"), F.col("rule.default"))
-    for data_type in _TYPES:
-        text = converted(raw, data_type).cast("string")
-        stored = stored.when(type_name == data_type.simpleString(), text)
-    return stored
+        text = f"IF({_is_given(name)}, {text}, '{field.default}')"
+    return F.expr(f"{_converted(text, field.type)} AS {field.name}")
+
+
+def with_cell_values(cells: DataFrame) -> DataFrame:
+    """Add to staged rows that carry one ``rule`` each what they say about that rule's column.
+
+    That is its ``column_name``, whether it is ``given``, its ``raw_value``, and its
+    ``stored_value`` as plain text, which is null if the value is null or unreadable.
+    """
+    by_type = " ".join(
+        f"WHEN '{t.simpleString()}' THEN string({_converted('raw_value', t)})" for t in _TYPES
+    )
+    return cells.selectExpr(
+        "*",
+        "rule.name AS column_name",
+        f"{_is_given('rule.name')} AS given",
+        f"{_raw_value('rule.name')} AS raw_value",
+    ).selectExpr("*", f"IF(given, CASE rule.type {by_type} END, rule.default) AS stored_value")
+
+
+# The pieces below are SQL text: seventy columns' worth of Column calls would take seconds to build.
+
+
+def _is_given(column_name: str) -> str:
+    return f"array_contains(column_names, {column_name})"
+
+
+def _raw_value(column_name: str) -> str:
+    return f"get(column_values, int(array_position(column_names, {column_name})) - 1)"
+
+
+def _converted(text: str, data_type: T.DataType) -> str:
+    bare = f"trim({text})"
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, T.BooleanType):
+        is_true, is_false = f"{bare} RLIKE r'{TRUE_PATTERN}'", f"{bare} RLIKE r'{FALSE_PATTERN}'"
+        return f"CASE WHEN {is_true} THEN true WHEN {is_false} THEN false END"
+    patterns = {T.DateType: DATE_PATTERN, T.DecimalType: DECIMAL_PATTERN}
+    pattern = patterns.get(type(data_type), INTEGER_PATTERN)
+    return f"IF({bare} RLIKE r'{pattern}', try_cast({bare} AS {data_type.simpleString()}), NULL)"

@@ -25,14 +25,10 @@ def once(rows: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def cells(staged: DataFrame, wanted: Callable[[Field], object]) -> DataFrame:
-    """One row per well-formed delivery and ``wanted`` column of its table.
-
-    Each has the column's ``rule`` and ``column_name``, whether it was ``given``, its ``raw_value``
-    and its ``stored_value``.
-    """
+    """One row per well-formed delivery and ``wanted`` column, with its ``rule`` and its values."""
     tables = [name for name, table in TABLES.items() if any(map(wanted, table.fields))]
     examined = staged.filter(F.col("target_table").isin(tables) & rules.is_well_formed())
-    return _with_values(examined.withColumn("rule", F.explode(rules.column_rules(wanted))))
+    return rules.with_cell_values(examined.withColumn("rule", F.explode(rules.column_rules(wanted))))
 
 
 def inspect_inserts(staged: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def inspect_inserts(staged: DataFrame) -> DataFrame:
     happens before the shuffle, which therefore carries a few numbers per insert and no text.
     """
     rule_list = F.when(rules.is_well_formed(), rules.column_rules())
-    all_cells = _with_values(staged.withColumn("rule", F.explode_outer(rule_list)))
+    all_cells = rules.with_cell_values(staged.withColumn("rule", F.explode_outer(rule_list)))
 
     broken = {"shape": "rule IS NULL", **CELL_FAULTS}
     bits = " | ".join(f"IF({condition}, {_bit(fault)}, 0)" for fault, condition in broken.items())
@@ -115,13 +111,7 @@ def with_assigned_ids(inserts: DataFrame, last_ids: Mapping[str, int] | None = N
 
 def typed_values(table: Table) -> list[Column]:
     """The stored values of a well-formed staged row for ``table``, under its declared schema."""
-    return [rules.typed_value(field).alias(field.name) for field in table.fields]
-
-
-def _with_values(ruled: DataFrame) -> DataFrame:
-    name = F.col("rule.name")
-    sent = {"column_name": name, "given": rules.is_given(name), "raw_value": rules.raw_value(name)}
-    return ruled.withColumns(sent).withColumn("stored_value", rules.stored_text())
+    return [rules.typed_value(field) for field in table.fields]
 
 
 def _bit(fault: str) -> int:
