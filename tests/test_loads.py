@@ -13,6 +13,7 @@ from tillframe.loading.judgement import QUARANTINE, judge
 from tillframe.model import STAGED_SCHEMA, TABLES
 from tillframe.publishing.dashboard import STARTER_INDICATORS, load_to_dashboard
 from tillframe.session import local_table
+from tillframe.sources.staging import stage_tables
 from tillframe.sources.tables import open_tables
 from tillframe.sources.warehouse import Warehouse
 from tillframe.statements import statement
@@ -70,6 +71,19 @@ def test_faults_cascade_and_a_refused_row_does_not_hold_its_key(spark):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_plain_tables_can_be_staged_and_get_the_same_keys_however_partitioned(spark, partitions):
+    names = [("Toys", "Play"), ("Audio", "Tech"), ("Toys", "Play"), ("Books", None)]
+    raw = local_table(spark, names, "name string, department string").repartition(partitions)
+    judgement = judge(stage_tables({"categories": raw}, NEW_YEAR))
+    assert judgement.violations == {("categories", "not_null"): 1}
+    assert in_order(judgement.sort_out(["categories"])["categories"]) == [
+        (1, "Audio", "Tech"),
+        (3, "Toys", "Play"),
+        (4, "Toys", "Play"),
+    ]
+
+
 def test_a_strict_load_replaces_everything_or_nothing(spark, tmp_path, stopping):
     def load(*staged):
         source = {"staged_rows": local_table(spark, staged, STAGED_SCHEMA)}
@@ -127,7 +141,7 @@ def test_start_up_finishes_after_a_stop_and_then_changes_nothing(spark, medium_d
     lines_of_first_run = files_under(target / "order_lines")
     growth = load_to_dashboard(spark, medium_data, target)
     assert files_under(target / "order_lines") == lines_of_first_run
-    assert_matches_sql(growth, loaded, statement("category_growth"))
+    assert_matches_sql(growth, medium_data, statement("loaded_category_growth"))
     for name in STARTER_INDICATORS:
         assert_matches_sql(Warehouse(spark, target).read(name), loaded, statement(name))
 

@@ -30,6 +30,6 @@ def test_empty_tables(spark, empty_data, name):
     assert_matches_sql(REPORTS[name](spark, empty_data), empty_data, statement(DEFINITIONS[name]))
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in DEFINITIONS])
+@pytest.mark.parametrize("name", sorted(REPORTS.keys() - DEFINITIONS.keys() - {"constraint_audit"}))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_data, name):
     assert REPORTS[name](spark, empty_data).collect() == []

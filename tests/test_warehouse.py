@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import in_order
-from tillframe.session import local_table, materialize, run_together, scratch_folder
+from tests.compare import in_order, settings
+from tillframe.session import local_table, materialize, run_together, scratch_folder, scratch_scope
 from tillframe.sources.keyed_table import KeyedTable
 from tillframe.sources.warehouse import ConcurrentWriteError, Warehouse
 
@@ -73,6 +73,14 @@ def test_a_date_range_reads_its_own_months_only(spark, tmp_path):
     assert in_order(found) == [(date(2024, 2, 29),)] * 2 + [(date(2024, 3, 1),)] * 2
 
 
+def test_a_hot_month_is_written_by_many_tasks(spark, tmp_path):
+    one_day = spark.range(0, 200_000, 1, 8).withColumn("day", F.expr("DATE '2024-01-01' + int(id div 199999) * 40"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        Warehouse(spark, tmp_path).commit(replace={"days": one_day}, dated_by={"days": "day"})
+    assert len(list(tmp_path.glob("days/*/stored_month=2024-01-01/*.parquet"))) >= 4
+    assert len(list(tmp_path.glob("days/*/stored_month=2024-02-01/*.parquet"))) == 1
+
+
 @pytest.mark.parametrize("max_parts", [1, 3])
 def test_a_keyed_table_folds_its_parts(spark, tmp_path, max_parts):
     totals = KeyedTable(
@@ -94,3 +102,14 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
 
 def test_jobs_run_together_keep_their_order(spark):
     assert run_together(spark, lambda n: spark.range(n).count(), range(12)) == list(range(12))
+
+
+def test_a_scratch_scope_removes_what_was_made_inside_it_only(spark):
+    def stored_file(rows):
+        return Path(materialize(spark.range(rows).coalesce(1), "numbers").inputFiles()[0][5:])
+
+    outside = stored_file(1)
+    with scratch_scope(spark):
+        inside = [stored_file(2), *run_together(spark, stored_file, [3, 4])]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillframe.loading import checks, loads, upserts
+from tillframe.loading import checks, loads, table_audit, upserts
 from tillframe.models import (
     clusters,
     discounts,
@@ -94,6 +94,8 @@ REPORTS = _by_name(
     checks.check_primary_key,
     checks.check_foreign_key,
     checks.violation_report,
+    checks.blocking_parents,
+    table_audit.constraint_audit,
     snapshots.control_totals,
     views.adhoc_sql_report,
 )

@@ -51,7 +51,8 @@ def lookup(
     if fits_broadcast(parents):
         return rows.join(parents, keys, how)
 
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     salts = _salts_of_hot_keys(rows if keys_from is None else keys_from, key_hash)
     if not salts:
         return rows.join(parents, keys, how)

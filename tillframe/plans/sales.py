@@ -78,6 +78,12 @@ def sold_lines(
     return lookup(tables.order_lines, parents, "order_id", spread_by="line_id")
 
 
+def with_category_ids(tables: Tables, lines: DataFrame) -> DataFrame:
+    """Order lines with the ``category_id`` of their product."""
+    products = tables.products.select("product_id", "category_id")
+    return lookup(lines, products, "product_id", spread_by="line_id", keys_from=tables.order_lines)
+
+
 def line_totals() -> list[Column]:
     """Aggregates over order lines: their number as ``lines``, their ``units`` and ``revenue``."""
     return [

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +31,8 @@ SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit's is used."""
@@ -49,7 +53,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillframe-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    if (made := _scope_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. Results must be used up by then.
+
+    Outside a scope scratch folders stay, like Spark's own checkpoints, as results may read them.
+    """
+    made: list[str] = []
+    token = _scope_folders.set(made)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +92,8 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str | Struct
     """A DataFrame of a few literal rows, built without starting a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def run_together(
@@ -80,7 +105,10 @@ def run_together(
     """
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in started]
     finally:
         pool.shutdown(cancel_futures=True)

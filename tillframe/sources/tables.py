@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillframe.sources.warehouse import Warehouse
 
 
 class Tables:
-    """The retail tables as attributes or by name, each opened when it is asked for.
+    """The retail tables as attributes or by name, each opened once, when first asked for.
 
     ``shared`` holds intermediate results that a job has computed once for several reports.
     """
@@ -20,7 +21,7 @@ class Tables:
     def __init__(
         self, open_table: Callable[[str], DataFrame], shared: Mapping[str, DataFrame] | None = None
     ):
-        self._open_table = open_table
+        self._open_table = cache(open_table)
         self.shared = dict(shared or {})
 
     def __getitem__(self, name: str) -> DataFrame:
