@@ -12,11 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillframe.model import SCHEMAS, TABLES
 
 _PARSERS = {"date": date.fromisoformat, "decimal": Decimal}
-_FILLERS = {"long": 1, "integer": 1, "string": "x", "date": "2024-01-01", "decimal": "1", "boolean": False}
+_FILLERS = {
+    "long": 1, "integer": 1, "string": "x", "date": "2024-01-01", "decimal": "1", "boolean": False
+}
 
 
 def rows(name, columns, *values):
-    """Rows of a table from the named columns. Dates and decimals may be text; the rest is filled."""
+    """Rows of a table from the named columns. The others are filled with valid values."""
     built = []
     for row in values:
         given = dict(zip(columns.split(), row if isinstance(row, tuple) else (row,), strict=True))
@@ -57,7 +59,9 @@ def insert(row_no, table, sent="2024-06-01T00:00:00", **given):
 def hand_worked_chain():
     """A chain small enough to work its indicators out on paper."""
     return {
-        "stores": rows("stores", "store_id name region", (1, "Centre", "North"), (2, "Idle", "North")),
+        "stores": rows(
+            "stores", "store_id name region", (1, "Centre", "North"), (2, "Idle", "North")
+        ),
         "customers": rows(
             "customers",
             "customer_id segment",
@@ -174,7 +178,10 @@ def awkward_chain(seed=0):
             budget=prices,
         ),
         "customers": table(
-            "customers", customers, city=["olm", "ÉRA ", "Era", "Ut", " ut", "", "Vo"], registered_on=day
+            "customers",
+            customers,
+            city=["olm", "ÉRA ", "Era", "Ut", " ut", "", "Vo"],
+            registered_on=day,
         ),
         "products": table(
             "products",
@@ -237,7 +244,8 @@ def awkward_chain(seed=0):
 
 # Deliberately corrupted values, made up for the tests.
 ODD_TEXTS = (
-    *(None, "", " ", "NULL", "abc", "1e3", "12,50", "2.5", ".5", "5.", "-1", "0", "+007", " 3 ", "٣"),
+    *(None, "", " ", "NULL", "abc", "٣"),
+    *("1e3", "12,50", "2.5", ".5", "5.", "-1", "0", "+007", " 3 "),
     *("0.004", "100.004", "100.005", "99999999.995", "2147483648", "9223372036854775808", "3\n"),
     *("2025", "2025-02-30", "2024-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "2024-1-1"),
     *("ON", " off", "Yes", "maybe", "both", "Regular", "cash ", "é" * 100, "🙂" * 101, "x" * 3000),
@@ -246,7 +254,7 @@ ODD_TEXTS = (
 
 
 def awkward_inserts(seed=0, count=1500):
-    """Staged inserts with every fault, repeated keys, missing parents and a flood of redeliveries."""
+    """Inserts with every fault, repeated keys, missing parents and a flood of redeliveries."""
     rng = random.Random(seed)
     staged = []
     for row_no in rng.sample(range(-(2**40), 2**61), count):

@@ -74,7 +74,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def stopping(monkeypatch):
-    """A context in which the job inside is stopped after writing, at its first commit that matches."""
+    """A context whose job is stopped after writing its files, at the first matching commit."""
 
     @contextmanager
     def stop(when=lambda state: True):

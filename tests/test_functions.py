@@ -48,7 +48,9 @@ def test_revenue_of_no_lines_is_null(spark):
 def test_ratio_is_rounded_once_and_half_away_from_zero(spark, places):
     rng = random.Random(places)
     pairs = [("49999996", "1e10"), ("1", "8"), ("-1", "8"), ("1", "-8"), ("1", "20"), ("1e24", "7")]
-    pairs += [(f"{rng.randint(-(10**15), 10**15)}e-6", f"{rng.randint(1, 10**9)}e-6") for _ in range(300)]
+    pairs += [
+        (f"{rng.randint(-(10**15), 10**15)}e-6", f"{rng.randint(1, 10**9)}e-6") for _ in range(300)
+    ]
     pairs = [(Decimal(top), Decimal(bottom)) for top, bottom in pairs]
     numbers = local_table(spark, pairs, "top decimal(38,6), bottom decimal(38,6)")
     for top, bottom, found in tuples(numbers.select("*", ratio("top", "bottom", places))):
@@ -66,10 +68,15 @@ def test_ratio_without_a_denominator_is_null(spark):
 def test_conversions_accept_exactly_the_declared_spellings(spark, ansi):
     rng = random.Random(0)
     # Deliberately corrupted numbers and dates, made up for the test.
-    texts = [*ODD_TEXTS, "-0.001", "1.005", "0.00" + "4" + "9" * 80, "0" * 90 + "7", "9" * 90, "yeſ"]
+    texts = [
+        *ODD_TEXTS, "-0.001", "1.005", "0.00" + "4" + "9" * 80, "0" * 90 + "7", "9" * 90, "yeſ"
+    ]
     texts += ["-9223372036854775808", "-2147483649", "1582-10-10", "\t1", "1\x00", "+", ".", "-.5"]
     texts += ["".join(rng.choices("0123456789+-. ", k=rng.randrange(12))) for _ in range(3000)]
-    texts += [f"{rng.randrange(3000):04}-{rng.randrange(14):02}-{rng.randrange(33):02}" for _ in range(500)]
+    texts += [
+        f"{rng.randrange(3000):04}-{rng.randrange(14):02}-{rng.randrange(33):02}"
+        for _ in range(500)
+    ]
     types = list({field.type for table in TABLES.values() for field in table.fields})
     staged = local_table(spark, [(text,) for text in texts], "text string").repartition(2)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):

@@ -63,7 +63,9 @@ def test_a_product_on_both_medians_is_kept(spark, tmp_path):
     assert ("Hose", "Garden", D("66.67"), 4, D("52.47"), D("66.67"), D("4.0")) in found
 
 
-def test_campaign_effectiveness_counts_equal_budgets_and_puts_no_rate_first(spark, hand_worked_data):
+def test_campaign_effectiveness_counts_equal_budgets_and_puts_no_rate_first(
+    spark, hand_worked_data
+):
     assert tuples(indicators.campaign_effectiveness(spark, hand_worked_data)) == [
         ("social", "both", 1, 0, 0, None, D("200.00"), None),
         ("email", "online", 3, 7, 3, D("42.86"), D("250.00"), D("83.33")),

@@ -32,7 +32,9 @@ def test_verdicts_on_the_generated_inserts(spark, medium_data):
     assert_matches_sql(verdicts, medium_data, statement("load_with_quarantine"))
 
 
-def test_load_stores_accepted_rows_and_quarantines_the_rest(spark, awkward_data, as_if_large, tmp_path):
+def test_load_stores_accepted_rows_and_quarantines_the_rest(
+    spark, awkward_data, as_if_large, tmp_path
+):
     staged, database = awkward_inserts(), RowByRowDatabase()
     expected = database.load(staged)
     assert len({verdict for *_, verdict in expected}) == 10 and all(database.tables.values())
@@ -44,7 +46,9 @@ def test_load_stores_accepted_rows_and_quarantines_the_rest(spark, awkward_data,
     assert in_order(warehouse.read(QUARANTINE)) == [
         (*sent[row_no], verdict) for row_no, _, _, verdict in expected if verdict != "accepted"
     ]
-    counts = Counter((name if name in TABLES else "unknown", verdict) for _, name, _, verdict in expected)
+    counts = Counter(
+        (name if name in TABLES else "unknown", verdict) for _, name, _, verdict in expected
+    )
     assert {row[1:3]: row[3] for row in tuples(warehouse.read(loads.LOAD_COUNTS))} == counts
 
 
@@ -91,7 +95,9 @@ def test_a_strict_load_replaces_everything_or_nothing(spark, tmp_path, stopping)
 
     def stored_names():
         warehouse = Warehouse(spark, tmp_path)
-        return [row.name for name in ("stores", "categories") for row in warehouse.read(name).collect()]
+        return [
+            row.name for name in ("stores", "categories") for row in warehouse.read(name).collect()
+        ]
 
     counts = load(insert(1, "stores", name="Old"), insert(2, "categories", name="Toys"))
     assert in_order(counts) == [("categories", 1), ("stores", 1)]
@@ -99,7 +105,9 @@ def test_a_strict_load_replaces_everything_or_nothing(spark, tmp_path, stopping)
 
     with pytest.raises(loads.LoadRefusedError, match="unknown shape: 1") as refusal:
         load(new_store, (2, NEW_YEAR, "gift_cards", [], []), insert(3, "payments"))
-    assert refusal.value.judgement.violations == {("payments", "foreign_key"): 1, ("unknown", "shape"): 1}
+    assert refusal.value.judgement.violations == {
+        ("payments", "foreign_key"): 1, ("unknown", "shape"): 1
+    }
     assert files_under(tmp_path) == before
 
     with stopping():
@@ -131,7 +139,9 @@ def test_batches_are_checked_against_what_is_stored(spark, awkward_data, tmp_pat
     assert files_under(tmp_path) == both_batches
 
 
-def test_start_up_finishes_after_a_stop_and_then_changes_nothing(spark, medium_data, tmp_path, stopping):
+def test_start_up_finishes_after_a_stop_and_then_changes_nothing(
+    spark, medium_data, tmp_path, stopping
+):
     target, database = tmp_path / "target", RowByRowDatabase()
     database.load(tuples(duck(medium_data, "FROM staged_rows")))
     loaded = write_tables(tmp_path / "expected", **{name: database.rows(name) for name in TABLES})
@@ -158,14 +168,18 @@ def test_start_up_without_inserts_creates_empty_tables(spark, empty_data, tmp_pa
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 def test_upserted_orders(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert_matches_sql(upserts.upsert_staged_orders(spark, folder), folder, statement("upsert_staged_orders"))
+    assert_matches_sql(
+        upserts.upsert_staged_orders(spark, folder), folder, statement("upsert_staged_orders")
+    )
 
 
 def test_neither_an_older_nor_an_unsound_insert_replaces_an_order(spark, tmp_path):
     batches = {
         "first": [insert(5, "customer_orders", order_id="007", status="completed")],
         "late": [insert(4, "customer_orders", order_id=7, status="pending")],
-        "bad": [insert(6, "customer_orders", order_id=7, status="lost"), insert(7, "customer_orders")],
+        "bad": [
+            insert(6, "customer_orders", order_id=7, status="lost"), insert(7, "customer_orders")
+        ],
     }
     for name in ("first", "late", "bad", "bad"):
         staged = local_table(spark, batches[name], STAGED_SCHEMA)

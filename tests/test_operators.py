@@ -36,7 +36,9 @@ ROWS = 60_000
 @pytest.fixture
 def skewed(spark):
     """Rows of which half have the key 0."""
-    return spark.range(ROWS).selectExpr("id", "IF(id % 2 = 0, 0, id % 997) AS key", "id % 13 AS value")
+    return spark.range(ROWS).selectExpr(
+        "id", "IF(id % 2 = 0, 0, id % 997) AS key", "id % 13 AS value"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -56,7 +58,8 @@ def test_lookup_spreads_a_hot_key(spark, skewed):
 def test_lookup_salts_list_keys_that_differ_in_nullability(spark, skewed):
     parents = local_table(spark, [([0],), ([None],)], "key array<long>")
     listed = skewed.withColumn("key", F.array(F.coalesce("key", F.lit(0))))
-    assert lookup(listed, parents, "key", spread_by="id").count() == skewed.filter("key = 0").count()
+    joined = lookup(listed, parents, "key", spread_by="id")
+    assert joined.count() == skewed.filter("key = 0").count()
 
 
 def test_lookup_refuses_joins_that_salting_would_falsify(skewed):
@@ -67,7 +70,9 @@ def test_lookup_refuses_joins_that_salting_would_falsify(skewed):
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_aggregates_equal_a_window(skewed, group):
     order = [F.desc("value"), "id"]
-    found = over_earlier_rows(skewed, order, {kind: (kind, "id") for kind in ("sum", "min", "max")}, group)
+    found = over_earlier_rows(
+        skewed, order, {kind: (kind, "id") for kind in ("sum", "min", "max")}, group
+    )
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     plain = [aggregate("id").over(earlier) for aggregate in (F.sum, F.min, F.max)]
     expected = skewed.select("id", F.coalesce(plain[0], F.lit(0)), *plain[1:])
@@ -96,19 +101,27 @@ def test_percentiles_equal_numpy(spark):
         "two": [-3, 4],
         "tied": [0] * 500 + [1, 2, 3],
         "close": [10**12 + rng.randrange(50) for _ in range(400)],
-        "wide": [rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 12)) for _ in range(999)],
+        "wide": [
+            rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 12)) for _ in range(999)
+        ],
     }
     values = [(name, value) for name, members in groups.items() for value in members]
     levels = {f"p{level}": Decimal(level) / 100 for level in (0, 25, 50, 90, 100)}
-    found = percentiles(local_table(spark, values, "name string, value long"), "value", ["name"], levels)
+    found = percentiles(
+        local_table(spark, values, "name string, value long"), "value", ["name"], levels
+    )
     assert {name: [n, *map(float, cuts)] for name, n, *cuts in tuples(found)} == {
-        name: pytest.approx([len(members), *np.percentile(members, [0, 25, 50, 90, 100])], rel=1e-13)
+        name: pytest.approx(
+            [len(members), *np.percentile(members, [0, 25, 50, 90, 100])], rel=1e-13
+        )
         for name, members in groups.items()
     }
 
 
 def test_the_median_of_two_decimals_keeps_the_half_cent(spark):
-    prices = local_table(spark, [(Decimal("1.01"),), (Decimal("1.02"),), (None,)], "price decimal(38,2)")
+    prices = local_table(
+        spark, [(Decimal("1.01"),), (Decimal("1.02"),), (None,)], "price decimal(38,2)"
+    )
     assert medians(prices, ["price"]) == {"price": Decimal("1.015")}
 
 
@@ -125,9 +138,13 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
 
 def test_edit_links_are_true_and_connect_what_all_links_would(spark):
     rng = random.Random(3)
-    spellings = {(rng.randrange(2), "".join(rng.choices("abc🙂", k=rng.randint(4, 7)))) for _ in range(900)}
+    spellings = {
+        (rng.randrange(2), "".join(rng.choices("abc🙂", k=rng.randint(4, 7)))) for _ in range(900)
+    }
     texts = dict(enumerate(sorted(spellings)))
-    table = local_table(spark, [(n, *text) for n, text in texts.items()], "id long, town int, name string")
+    table = local_table(
+        spark, [(n, *text) for n, text in texts.items()], "id long, town int, name string"
+    )
     found = tuples(one_edit_links(table, "id", "name", "town"))
     expected = {
         (one, other)
@@ -151,8 +168,11 @@ def test_tiles_make_each_pair_once(spark):
 @pytest.mark.parametrize("threshold", [1, 3, 5, 20])
 def test_frequent_pairs_are_exact_with_baskets_of_every_size(spark, threshold):
     rng = random.Random(threshold)
-    sizes = [300, 300, 250, 150, *[rng.randint(60, 90) for _ in range(25)], *[rng.randint(1, 9) for _ in range(300)]]
-    baskets = [sorted(rng.sample(range(max(size, rng.choice([30, 100, 300]))), size)) for size in sizes]
+    sizes = [300, 300, 250, 150, *[rng.randint(60, 90) for _ in range(25)]]
+    sizes += [rng.randint(1, 9) for _ in range(300)]
+    baskets = [
+        sorted(rng.sample(range(max(size, rng.choice([30, 100, 300]))), size)) for size in sizes
+    ]
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, singles[a], singles[b], n) for (a, b), n in pairs.items() if n >= threshold]
@@ -176,7 +196,8 @@ def test_frequent_itemsets_of_every_size(spark):
     )
     everything = range(-5, 2000)
     expected = [(list(items), n + 1) for items, n in counts.items() if n + 1 >= 4]
-    assert in_order(frequent_itemsets(_contents(spark, [*baskets, everything]), 4)) == sorted(expected)
+    found = frequent_itemsets(_contents(spark, [*baskets, everything]), 4)
+    assert in_order(found) == sorted(expected)
 
 
 def test_first_free_ranks(spark, monkeypatch):

@@ -15,7 +15,9 @@ def test_a_first_run_creates_every_starter_indicator(spark, small_data):
     assert_matches_sql(created, small_data, statement("publish_indicators"))
 
 
-def test_a_stopped_run_is_finished_and_nothing_is_rewritten(spark, empty_data, hand_worked_data, tmp_path, stopping):
+def test_a_stopped_run_is_finished_and_nothing_is_rewritten(
+    spark, empty_data, hand_worked_data, tmp_path, stopping
+):
     dashboard.publish_indicators(spark, empty_data, tmp_path, ["category_growth"])
     with stopping():
         dashboard.publish_indicators(spark, hand_worked_data, tmp_path, ["repurchase_interval"])
@@ -39,14 +41,18 @@ def test_an_unknown_indicator_is_refused(spark, empty_data):
 
 
 def test_a_refresh_replaces_all_indicators(spark, empty_data, small_data, tmp_path):
-    dashboard.publish_indicators(spark, empty_data, tmp_path, ["monthly_revenue", "category_growth"])
+    dashboard.publish_indicators(
+        spark, empty_data, tmp_path, ["monthly_revenue", "category_growth"]
+    )
     listing = dashboard.refresh_dashboard(spark, small_data, tmp_path)
     assert_matches_sql(listing, small_data, statement("refresh_dashboard"))
     for name in dashboard.INDICATORS:
         assert_matches_sql(Warehouse(spark, tmp_path).read(name), small_data, statement(name))
 
 
-def test_sales_facts_replace_earlier_ones(spark, small_data, awkward_data, empty_data, as_if_large, tmp_path):
+def test_sales_facts_replace_earlier_ones(
+    spark, small_data, awkward_data, empty_data, as_if_large, tmp_path
+):
     for folder in (small_data, awkward_data, empty_data):
         facts = revenue_tables.sales_fact_table(spark, folder, tmp_path)
         assert_matches_sql(facts, folder, statement("sales_fact_table"))

@@ -62,7 +62,9 @@ def test_only_its_own_replaced_folders_are_discarded(spark, tmp_path):
 
 
 def test_a_date_range_reads_its_own_months_only(spark, tmp_path):
-    days = spark.range(120).select(F.date_add(F.lit(date(2024, 1, 1)), F.col("id").cast("int")).alias("day"))
+    days = spark.range(120).select(
+        F.date_add(F.lit(date(2024, 1, 1)), F.col("id").cast("int")).alias("day")
+    )
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):
         warehouse.commit(append={"days": days}, dated_by={"days": "day"})
@@ -74,7 +76,9 @@ def test_a_date_range_reads_its_own_months_only(spark, tmp_path):
 
 
 def test_a_hot_month_is_written_by_many_tasks(spark, tmp_path):
-    one_day = spark.range(0, 200_000, 1, 8).withColumn("day", F.expr("DATE '2024-01-01' + int(id div 199999) * 40"))
+    one_day = spark.range(0, 200_000, 1, 8).withColumn(
+        "day", F.expr("DATE '2024-01-01' + int(id div 199999) * 40")
+    )
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         Warehouse(spark, tmp_path).commit(replace={"days": one_day}, dated_by={"days": "day"})
     assert len(list(tmp_path.glob("days/*/stored_month=2024-01-01/*.parquet"))) >= 4
@@ -83,15 +87,18 @@ def test_a_hot_month_is_written_by_many_tasks(spark, tmp_path):
 
 @pytest.mark.parametrize("max_parts", [1, 3])
 def test_a_keyed_table_folds_its_parts(spark, tmp_path, max_parts):
-    totals = KeyedTable(
-        "totals", "key long, n long", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_parts
-    )
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    totals = KeyedTable("totals", "key long, n long", add_up, max_parts)
     warehouse = Warehouse(spark, tmp_path)
     assert totals.read(warehouse).collect() == []
     for step in range(1, 5):
         totals.merge(warehouse, local_table(spark, [(0, 1), (step, 1)], totals.schema), notes={})
         assert len(warehouse.folders("totals")) <= max_parts
-        assert in_order(totals.read(warehouse)) == [(0, step), *[(key + 1, 1) for key in range(step)]]
+        assert in_order(totals.read(warehouse)) == [
+            (0, step), *[(key + 1, 1) for key in range(step)]
+        ]
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):

@@ -31,12 +31,12 @@ from tillframe.sources import snapshots, views
 from tillframe.streaming import orders, totals, validation
 
 
-def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
+def by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
     return {function.__name__: function for function in functions}
 
 
 # Functions of a session and a source. They store nothing.
-REPORTS = _by_name(
+REPORTS = by_name(
     *dashboard.INDICATORS.values(),
     indicators.high_margin_low_volume_completed,
     audits.order_totals,
@@ -101,7 +101,7 @@ REPORTS = _by_name(
 )
 
 # Functions of a session, a source and the target warehouse that they change.
-JOBS = _by_name(
+JOBS = by_name(
     loads.load_with_quarantine,
     loads.load_all_or_nothing,
     loads.append_batch,

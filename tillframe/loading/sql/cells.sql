@@ -3,7 +3,8 @@
 WITH offered AS (
     SELECT row_no, d.*, list_contains(column_names, column_name) AS given,
            column_values[list_position(column_names, column_name)] AS raw_value,
-           trim(raw_value, ' ') AS bare
+           trim(raw_value, ' ') AS bare,
+           try_cast(bare AS DECIMAL(38,1)) AS tenths, try_cast(bare AS DECIMAL(38,2)) AS cents
     FROM inserts JOIN declared_columns d USING (target_table)
     WHERE well_formed
 ), converted AS (
@@ -20,10 +21,10 @@ WITH offered AS (
         WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)') THEN CASE data_type
             WHEN 'bigint' THEN try_cast(bare AS BIGINT)::VARCHAR
             WHEN 'int' THEN try_cast(bare AS INT)::VARCHAR
-            WHEN 'decimal(3,1)' THEN try_cast(try_cast(bare AS DECIMAL(38,1)) AS DECIMAL(3,1))::VARCHAR
-            WHEN 'decimal(5,2)' THEN try_cast(try_cast(bare AS DECIMAL(38,2)) AS DECIMAL(5,2))::VARCHAR
-            WHEN 'decimal(10,2)' THEN try_cast(try_cast(bare AS DECIMAL(38,2)) AS DECIMAL(10,2))::VARCHAR
-            WHEN 'decimal(12,2)' THEN try_cast(try_cast(bare AS DECIMAL(38,2)) AS DECIMAL(12,2))::VARCHAR
+            WHEN 'decimal(3,1)' THEN try_cast(tenths AS DECIMAL(3,1))::VARCHAR
+            WHEN 'decimal(5,2)' THEN try_cast(cents AS DECIMAL(5,2))::VARCHAR
+            WHEN 'decimal(10,2)' THEN try_cast(cents AS DECIMAL(10,2))::VARCHAR
+            WHEN 'decimal(12,2)' THEN try_cast(cents AS DECIMAL(12,2))::VARCHAR
         END
     END AS stored_value
     FROM offered
@@ -32,7 +33,8 @@ SELECT *, try_cast(stored_value AS DECIMAL(12,2)) AS number,
        raw_value IS NOT NULL AND stored_value IS NULL AS bad_type,
        length(stored_value) > max_length AS bad_length,
        raw_value IS NULL AND column_name != 'last_restocked_on'
-           AND (given OR (default_value IS NULL AND key_role IS DISTINCT FROM 'serial')) AS bad_null,
+           AND (given OR (default_value IS NULL AND key_role IS DISTINCT FROM 'serial'))
+           AS bad_null,
        NOT list_contains(CASE target_table || '.' || column_name
            WHEN 'customers.segment' THEN ['vip', 'regular', 'new']
            WHEN 'customer_orders.status' THEN ['pending', 'completed', 'cancelled', 'returned']

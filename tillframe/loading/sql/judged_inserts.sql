@@ -1,4 +1,5 @@
--- Each insert with its key and verdict. Three passes drop orphans, as no chain of parents is longer.
+-- Each insert with its key and verdict.
+-- Three passes drop orphans, as no chain of parents is longer.
 -- uses: inspected_inserts assign_ids
 WITH keyed AS (
     SELECT row_no, i.target_table, assigned_id, faults[1] AS fault, parents, stored,

@@ -28,7 +28,8 @@ def cells(staged: DataFrame, wanted: Callable[[Field], object]) -> DataFrame:
     """One row per well-formed delivery and ``wanted`` column, with its ``rule`` and its values."""
     tables = [name for name, table in TABLES.items() if any(map(wanted, table.fields))]
     examined = staged.filter(F.col("target_table").isin(tables) & rules.is_well_formed())
-    return rules.with_cell_values(examined.withColumn("rule", F.explode(rules.column_rules(wanted))))
+    ruled = examined.withColumn("rule", F.explode(rules.column_rules(wanted)))
+    return rules.with_cell_values(ruled)
 
 
 def inspect_inserts(staged: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def inspect_inserts(staged: DataFrame) -> DataFrame:
 
 
 def with_first_fault(staged: DataFrame) -> DataFrame:
-    """Each insert once and unchanged, with its first row ``fault``, which is null if it is sound."""
+    """Each insert once and unchanged, with its first row ``fault``, or null if it is sound."""
     faults = inspect_inserts(staged).filter("fault IS NOT NULL").select("row_no", "fault")
     return once(staged.select(STAGED_SCHEMA.names)).join(faults, "row_no", "left")
 

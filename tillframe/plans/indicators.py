@@ -117,9 +117,11 @@ def regional_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Selling stores, distinct buyers, sales and share of revenue per region."""
     tables = open_tables(spark, source)
     regions = tables.stores.select("store_id", "region")
+    sold = lookup(
+        sales(tables), regions, "store_id", spread_by="order_id", keys_from=purchases(tables)
+    )
     return (
-        lookup(sales(tables), regions, "store_id", spread_by="order_id", keys_from=purchases(tables))
-        .groupBy("region")
+        sold.groupBy("region")
         .agg(
             F.count_distinct("store_id").alias("stores"),
             F.count_distinct("customer_id").alias("customers"),

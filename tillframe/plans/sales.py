@@ -37,7 +37,8 @@ def today(tables: Tables) -> Column:
 
 def known_today(tables: Tables) -> Column:
     """The latest order date as a literal, looked up now, for work that spans several Spark jobs."""
-    return F.lit(tables.customer_orders.agg(F.max("order_date").cast("string")).first()[0]).cast("date")
+    (latest,) = tables.customer_orders.agg(F.max("order_date").cast("string")).first()
+    return F.lit(latest).cast("date")
 
 
 def completed(orders: DataFrame) -> DataFrame:
@@ -190,4 +191,5 @@ def contact_counts(contacts: DataFrame) -> DataFrame:
 
 def contacts_with_campaigns(tables: Tables) -> DataFrame:
     """Every campaign contact with the columns of its campaign."""
-    return lookup(tables.campaign_contacts, tables.campaigns, "campaign_id", spread_by="customer_id")
+    contacts = tables.campaign_contacts
+    return lookup(contacts, tables.campaigns, "campaign_id", spread_by="customer_id")

@@ -1,5 +1,7 @@
 -- uses: sold_lines catalogue
-WITH sold AS (SELECT product_id, sum(quantity) AS units, sum(net) AS net FROM sold_lines GROUP BY ALL)
+WITH sold AS (
+    SELECT product_id, sum(quantity) AS units, sum(net) AS net FROM sold_lines GROUP BY ALL
+)
 SELECT product, category, margin AS margin_pct, coalesce(units, 0)::BIGINT AS units_sold,
        coalesce(net, 0)::DECIMAL(38,2) AS revenue,
        (median(margin::DOUBLE) OVER ())::DECIMAL(38,3)::DECIMAL(38,2) AS median_margin_pct,

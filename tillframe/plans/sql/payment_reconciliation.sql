@@ -1,8 +1,8 @@
 -- uses: valued_lines
 WITH sides AS (
     SELECT order_id, status,
-           (SELECT coalesce(sum(net), 0) FROM valued_lines WHERE order_id = o.order_id)::DECIMAL(38,2)
-               AS net_amount,
+           (SELECT coalesce(sum(net), 0) FROM valued_lines WHERE order_id = o.order_id)
+               ::DECIMAL(38,2) AS net_amount,
            count(payment_id) AS payments, coalesce(sum(amount), 0) AS paid
     FROM customer_orders o LEFT JOIN payments USING (order_id)
     GROUP BY o.order_id, status

@@ -11,7 +11,8 @@ WITH volumes AS (
     SELECT customer_id, category_id
     FROM sold_lines JOIN products USING (product_id)
     GROUP BY customer_id, category_id
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(quantity) DESC, category_id) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY customer_id ORDER BY sum(quantity) DESC, category_id) = 1
 )
 SELECT customer_id, category_id, product_id, margin AS margin_pct
 FROM favourites JOIN candidates USING (category_id)

@@ -1,6 +1,7 @@
 -- uses: sales
-WITH span AS (SELECT min(order_date) AS first_day, max(order_date) AS last_day FROM customer_orders),
-grid AS (
+WITH span AS (
+    SELECT min(order_date) AS first_day, max(order_date) AS last_day FROM customer_orders
+), grid AS (
     SELECT store_id,
            unnest((SELECT generate_series(first_day, last_day, INTERVAL 1 DAY) FROM span))::DATE
                AS order_date

@@ -11,4 +11,6 @@ WITH dated (rule, row_id, event_date, earliest_date) AS (
     SELECT 'return_before_order', return_id, returned_on, order_date
     FROM product_returns JOIN customer_orders USING (order_id)
 )
-SELECT *, (earliest_date - event_date)::INT AS days_early FROM dated WHERE event_date < earliest_date
+SELECT *, (earliest_date - event_date)::INT AS days_early
+FROM dated
+WHERE event_date < earliest_date

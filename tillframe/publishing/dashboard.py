@@ -95,7 +95,8 @@ def refresh_dashboard(spark: SparkSession, source: Source, target: Target = None
         replace=dict(results) | {INDICATOR_LIST: _listing(spark, names)},
         notes={INDICATOR_LIST: names},
     )
-    sizes = local_table(spark, warehouse.row_counts(names).items(), "indicator string, row_count long")
+    counts = warehouse.row_counts(names)
+    sizes = local_table(spark, counts.items(), "indicator string, row_count bigint")
     return warehouse.read(INDICATOR_LIST).join(sizes, "indicator").orderBy("indicator_no")
 
 

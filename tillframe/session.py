@@ -34,7 +34,9 @@ CONCURRENT_JOBS = 8
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit's is used."""
     builder = SparkSession.builder.appName("tillframe").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

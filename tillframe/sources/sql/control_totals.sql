@@ -3,7 +3,8 @@ WITH totals (table_name, row_count, key_sum, decimal_sum) AS (
     UNION ALL SELECT 'categories', count(*), sum(category_id), 0 FROM categories
     UNION ALL SELECT 'campaigns', count(*), sum(campaign_id), sum(budget) FROM campaigns
     UNION ALL SELECT 'customers', count(*), sum(customer_id), 0 FROM customers
-    UNION ALL SELECT 'products', count(*), sum(product_id), sum(unit_cost + list_price) FROM products
+    UNION ALL
+    SELECT 'products', count(*), sum(product_id), sum(unit_cost + list_price) FROM products
     UNION ALL SELECT 'customer_orders', count(*), sum(order_id), 0 FROM customer_orders
     UNION ALL
     SELECT 'order_lines', count(*), sum(line_id), sum(unit_price + discount_pct) FROM order_lines

@@ -22,13 +22,14 @@ def stage_tables(raw: Mapping[str, DataFrame], sent_at: datetime) -> DataFrame:
     """
 
     def inserts(name: str, rows: DataFrame) -> DataFrame:
+        texts = [rows[column].cast("string") for column in rows.columns]
         return rows.select(
             F.lit(name).alias("target_table"),
             F.lit(rows.columns).alias("column_names"),
-            F.array(*[rows[column].cast("string") for column in rows.columns]).alias("column_values"),
+            F.array(*texts).alias("column_values"),
         )
 
-    # The arrival number only tells equal rows apart, so that a flood of them can be cut into slices.
+    # The arrival number only tells equal rows apart, so that a flood of them can be sliced.
     unordered = reduce(DataFrame.union, [inserts(name, rows) for name, rows in raw.items()])
     arrived = materialize(unordered.withColumn("arrival", F.monotonically_increasing_id()), "raw")
     numbered = number_rows(arrived, ["target_table", "column_values", "arrival"], "row_no")

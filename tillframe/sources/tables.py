@@ -81,11 +81,15 @@ def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Ta
     A source is a snapshot folder of ``<table>.parquet`` entries, a warehouse or its folder, or a
     mapping from table names to DataFrames.
     """
-    if isinstance(source, str | os.PathLike):
-        folder, source = source, Warehouse(spark, source)
-        if not source.version:
-            return Tables(lambda name: read_table(spark, name, table_path(folder, name), verify=verify))
     if isinstance(source, Tables) and not verify:
         return source
-    open_table = source.read if isinstance(source, Warehouse) else source.__getitem__
-    return Tables((lambda name: require_schema(open_table(name), name)) if verify else open_table)
+    if isinstance(source, str | os.PathLike) and (warehouse := Warehouse(spark, source)).version:
+        source = warehouse
+
+    def open_table(name: str) -> DataFrame:
+        if isinstance(source, str | os.PathLike):
+            return read_table(spark, name, table_path(source, name), verify=verify)
+        rows = source.read(name) if isinstance(source, Warehouse) else source[name]
+        return require_schema(rows, name) if verify else rows
+
+    return Tables(open_table)

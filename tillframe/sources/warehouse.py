@@ -24,7 +24,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillframe.functions.dates import month_of
 from tillframe.session import run_together, scratch_folder
@@ -83,8 +82,8 @@ class Warehouse:
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The size of each table as read back, in one job; 0 for a table that is not there."""
         counts = dict.fromkeys(names, 0)
-        tagged = [self._scan(name).select(F.lit(name).alias("name")) for name in counts if name in self]
-        if tagged:
+        if present := [name for name in counts if name in self]:
+            tagged = [self._scan(name).select(F.lit(name).alias("name")) for name in present]
             counts.update(reduce(DataFrame.union, tagged).groupBy("name").count().collect())
         return counts
 
@@ -105,10 +104,11 @@ class Warehouse:
 
         def write(name: str) -> dict[str, Any]:
             rows = changes[name]
-            table = {"schema": rows.schema.jsonValue(), "dated_by": dated_by.get(name), "folders": []}
+            columns = [list(column) for column in rows.dtypes]
+            table = {"columns": columns, "dated_by": dated_by.get(name), "folders": []}
             if name in append and name in self:
                 table = self._table(name)
-                if rows.schema.simpleString() != StructType.fromJson(table["schema"]).simpleString():
+                if columns != table["columns"]:
                     raise ValueError(f"rows appended to {name} must have its columns and types")
             folder = self._write_folder(name, rows, table["dated_by"])
             return table | {"folders": [*table["folders"], folder]}
@@ -150,8 +150,8 @@ class Warehouse:
         return self._state["tables"][name]
 
     def _scan(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._table(name)["schema"])
-        reader = self.spark.read.schema(schema.add(_WRITE_ID, "string").add(_MONTH, "date"))
+        columns = [*self._table(name)["columns"], (_WRITE_ID, "string"), (_MONTH, "date")]
+        reader = self.spark.read.schema(", ".join(f"`{column}` {kind}" for column, kind in columns))
         return reader.option("basePath", f"{self.root}/{name}").parquet(*self.folders(name))
 
     def _write_folder(self, name: str, rows: DataFrame, dated_by: str | None) -> str:
@@ -190,14 +190,14 @@ class Warehouse:
             stream.close()
         final = self._commit_path(state["version"])
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"{self.root} was changed by another job; run this one again")
+            raise ConcurrentWriteError(f"{self.root} was changed by another job; run again")
 
 
 Target = str | os.PathLike | Warehouse | None
 
 
 def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
-    """The warehouse at ``target``. Without a target, a new one in the scratch folder: a trial run."""
+    """The warehouse at ``target``. Without one, a new one in scratch space for a trial run."""
     if isinstance(target, Warehouse):
         return target
     return Warehouse(spark, scratch_folder(spark, "warehouse") if target is None else target)

@@ -1,4 +1,4 @@
-"""Plain SQL definitions of the results, kept in a ``sql`` folder beside the code that computes them.
+"""Plain SQL definitions of the results, in ``sql`` folders beside the code that computes them.
 
 They are written for DuckDB, in the most direct way and with no thought for scale. Jobs never run
 them: they say what a result is, and the tests hold the Spark code to that.
