@@ -9,10 +9,11 @@ import duckdb
 from tillframe.model import SCHEMAS
 
 # Settings under which small tables take the paths that large ones do: nothing is broadcast and
-# no shuffle collapses into a single partition.
+# no shuffle collapses into a single partition. The time zone is far from UTC for good measure.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
 
 
@@ -42,8 +43,7 @@ def duck(folder, sql):
 
 def tuples(result):
     """The rows of a DataFrame or an Arrow table, in their order."""
-    table = result.toArrow() if hasattr(result, "toArrow") else result
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return list(zip(*[column.to_pylist() for column in _arrow(result).columns], strict=True))
 
 
 def in_order(result):
@@ -53,13 +53,17 @@ def in_order(result):
 
 def assert_matches_sql(result, folder, sql):
     """The result has the statement's columns, types and rows. Only doubles have a tolerance."""
-    found, expected = result.toArrow(), duck(folder, sql)
+    found, expected = _arrow(result), duck(folder, sql)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     for row, expected_row in zip(in_order(found), in_order(expected), strict=True):
         assert all(map(_same, row, expected_row)), f"{row} should be {expected_row}"
 
 
+def _arrow(result):
+    return result.toArrow() if hasattr(result, "toArrow") else result
+
+
 def _same(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

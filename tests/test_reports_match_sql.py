@@ -1,35 +1,52 @@
-"""Every exact report against its plain SQL definition, on three very different sets of tables."""
+"""Every exact report against its plain SQL definition, on three very different sets of tables.
+
+The awkward tables are read without broadcasts, so they take the paths that large tables do.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 from tillframe.catalog import REPORTS
 from tillframe.statements import statement, statement_names
 
 DEFINITIONS = {name: name for name in REPORTS if name in statement_names()}
 DEFINITIONS["adhoc_sql_report"] = "payment_mix"
+ESTIMATES_AND_MODELS = sorted(REPORTS.keys() - DEFINITIONS.keys() - {"constraint_audit"})
+
+
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "empty_data"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
 
-each_report = pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.fixture(scope="module")
+def results(spark, folder, awkward_data):
+    """Each report's rows and executed plan, or its error. They run side by side to save time."""
 
+    def run(name):
+        result = REPORTS[name](spark, folder)
+        return result.toArrow(), plan_of(result)
 
-@each_report
-def test_generated_tables(spark, medium_data, name):
-    assert_matches_sql(REPORTS[name](spark, medium_data), medium_data, statement(DEFINITIONS[name]))
+    changes = AS_IF_LARGE if folder == awkward_data else {}
+    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in DEFINITIONS}
 
 
-@each_report
-def test_awkward_tables_without_broadcasts(spark, awkward_data, as_if_large, name):
-    result = REPORTS[name](spark, awkward_data)
-    assert_matches_sql(result, awkward_data, statement(DEFINITIONS[name]))
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "EvalPython"):
-        assert slow_step not in plan_of(result)
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_rows_equal_the_definition(results, folder, name):
+    rows, _ = results[name].result()
+    assert_matches_sql(rows, folder, statement(DEFINITIONS[name]))
 
 
-@each_report
-def test_empty_tables(spark, empty_data, name):
-    assert_matches_sql(REPORTS[name](spark, empty_data), empty_data, statement(DEFINITIONS[name]))
+def test_no_cross_joins_python_steps_or_forced_broadcasts(results, folder, awkward_data):
+    unwanted = ["CartesianProduct", "NestedLoopJoin", "EvalPython"]
+    unwanted += ["BroadcastExchange"] if folder == awkward_data else []
+    plans = {name: result.result()[1] for name, result in results.items()}
+    assert [(name, step) for name in plans for step in unwanted if step in plans[name]] == []
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS.keys() - DEFINITIONS.keys() - {"constraint_audit"}))
+@pytest.mark.parametrize("name", ESTIMATES_AND_MODELS)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_data, name):
     assert REPORTS[name](spark, empty_data).collect() == []
