@@ -49,6 +49,15 @@ def test_appended_rows_must_fit_the_table(spark, tmp_path):
         warehouse.commit(append={"a": spark.range(1).toDF("other")})
 
 
+def test_compacting_keeps_the_rows_in_one_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for first in (0, 5):
+        warehouse.commit(append={"a": spark.range(first, first + 5)})
+    warehouse.compact("a")
+    assert len(warehouse.read("a").inputFiles()) == 1
+    assert in_order(warehouse.read("a")) == in_order(spark.range(10))
+
+
 def test_only_its_own_replaced_folders_are_discarded(spark, tmp_path):
     Warehouse(spark, tmp_path).commit(replace={"a": spark.range(1)})
     warehouse = Warehouse(spark, tmp_path)

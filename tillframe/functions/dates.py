@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return F.months_between(month_of(later), month_of(earlier)).cast("int")
 
 
-def in_year(column: str, year: int) -> Column:
-    """Whether a date lies in ``year``, written as a range because ranges reach the file scan."""
-    day = F.col(column)
-    return day.between(F.expr(f"DATE '{year:04}-01-01'"), F.expr(f"DATE '{year:04}-12-31'"))
+def in_years(column: str, years: Iterable[int]) -> Column:
+    """Whether a date lies in one of ``years``, as ranges, because those reach the file scan."""
+    ranges = [f"{column} BETWEEN DATE '{y:04}-01-01' AND DATE '{y:04}-12-31'" for y in years]
+    return F.expr(" OR ".join(ranges))
 
 
 def calendar_days(first: Column | str, last: Column | str) -> Column:

@@ -50,7 +50,7 @@ def inspect_inserts(staged: DataFrame) -> DataFrame:
     bits = " | ".join(f"IF({condition}, {_bit(fault)}, 0)" for fault, condition in broken.items())
 
     def stored_where(condition: str, data_type: str) -> str:
-        return f"max(IF({condition}, CAST(stored_value AS {data_type}), NULL))"
+        return f"max(IF({condition}, try_cast(stored_value AS {data_type}), NULL))"
 
     start, end = (stored_where(f"rule.{side}_period", "date") for side in ("starts", "ends"))
     ids = [

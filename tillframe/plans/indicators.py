@@ -28,15 +28,14 @@ from tillframe.plans.sales import (
     catalogue,
     contact_counts,
     first_two_purchases,
-    in_either_year,
-    line_totals,
     product_volumes,
+    product_years,
     promotion_candidates,
     purchases,
-    revenue_in_year,
     sales,
     sales_by,
     sold_lines,
+    sum_in_year,
 )
 from tillframe.sources.tables import Source, open_tables
 
@@ -77,9 +76,7 @@ def category_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Realised profit and margin per category: what was charged, against today's unit costs."""
     tables = open_tables(spark, source)
     return (
-        sold_lines(tables)
-        .groupBy("product_id")
-        .agg(*line_totals())
+        product_years(tables)
         .join(catalogue(tables), "product_id")
         .groupBy("category")
         .agg(*sums("revenue"), F.sum(F.expr("units * unit_cost")).alias("cost"))
@@ -199,15 +196,13 @@ def category_growth(
     """
     tables = open_tables(spark, source)
     return (
-        sold_lines(tables, "order_date", where=in_either_year(base_year, target_year))
-        .groupBy("product_id")
-        .agg(
-            revenue_in_year(base_year).alias("base_revenue"),
-            revenue_in_year(target_year).alias("target_revenue"),
-        )
+        product_years(tables, base_year, target_year)
         .join(catalogue(tables), "product_id")
         .groupBy("category")
-        .agg(*sums("base_revenue", "target_revenue"))
+        .agg(
+            sum_in_year("revenue", base_year).alias("base_revenue"),
+            sum_in_year("revenue", target_year).alias("target_revenue"),
+        )
         .select(
             "category",
             *amounts("base_revenue", "target_revenue"),

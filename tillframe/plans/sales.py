@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.dates import calendar_days, in_year
+from tillframe.functions.dates import calendar_days, in_years
 from tillframe.functions.money import catalogue_margin_pct, or_zero, revenue_sum, sums
 from tillframe.operators.joins import lookup
 from tillframe.operators.quantiles import medians
@@ -94,18 +94,22 @@ def line_totals() -> list[Column]:
     ]
 
 
-def sum_in_year(column: str, year: int) -> Column:
-    """The sum of a column over the rows ordered in ``year``; null if there are none."""
-    return F.sum(F.when(in_year("order_date", year), F.col(column)))
+def product_years(tables: Tables, *years: int) -> DataFrame:
+    """The line totals of each product and ``order_year`` with sales: in the given years, or all."""
+    if "product_years" in tables.shared:
+        totals = tables.shared["product_years"]
+        return totals.filter(F.col("order_year").isin(*years)) if years else totals
+    lines = sold_lines(tables, order_year(), where=in_years("order_date", years) if years else None)
+    return lines.groupBy("product_id", "order_year").agg(*line_totals())
 
 
-def revenue_in_year(year: int) -> Column:
-    """The revenue of the lines ordered in ``year``; null if there are none."""
-    return revenue_sum(where=in_year("order_date", year))
+def order_year() -> Column:
+    return F.year("order_date").alias("order_year")
 
 
-def in_either_year(base_year: int, target_year: int) -> Column:
-    return in_year("order_date", base_year) | in_year("order_date", target_year)
+def sum_in_year(column: str, year: int) -> Column:
+    """The sum of a column over the rows of one ``order_year``; null if there are none."""
+    return F.sum(F.when(F.col("order_year") == year, F.col(column)))
 
 
 def catalogue(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillframe.loading.loads import is_loaded, load_with_quarantine
 from tillframe.plans import indicators
-from tillframe.plans.sales import sales
+from tillframe.plans.sales import product_years, sales
 from tillframe.session import local_table, materialize, run_together
 from tillframe.sources.tables import Source, open_tables
 from tillframe.sources.warehouse import Target, open_warehouse
@@ -85,10 +85,12 @@ def refresh_dashboard(spark: SparkSession, source: Source, target: Target = None
     """Recompute all fourteen indicators and replace the published ones; return the list with sizes.
 
     They are replaced in one commit, so a reader never sees figures of two snapshots side by side.
-    The seven indicators that start from sales share one pass over the order lines.
+    Nine of them start from two shared totals of the order lines, per sale and per product.
     """
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, target)
-    tables = tables.sharing(sales=materialize(sales(tables), "sales"))
+    totals = {"sales": sales(tables), "product_years": product_years(tables)}
+    stored = run_together(spark, lambda name: (name, materialize(totals[name], name)), totals)
+    tables = tables.sharing(**dict(stored))
     names = list(INDICATORS)
     results = run_together(spark, lambda name: (name, INDICATORS[name](spark, tables)), names)
     warehouse.commit(

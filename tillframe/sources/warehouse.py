@@ -124,6 +124,14 @@ class Warehouse:
             self._state = state
             self._own_folders.update(table["folders"][-1] for table in written.values())
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small pieces."""
+        rows, dated_by = self.read(name), self._table(name)["dated_by"]
+        if dated_by:
+            self.commit(replace={name: rows}, dated_by={name: dated_by})
+        else:
+            self.commit(replace={name: rows.hint("rebalance")})
+
     def discard_own_superseded(self) -> None:
         """Remove the folders that this object wrote and has since replaced.
 
