@@ -1,7 +1,7 @@
 """How the model reads a staged insert, as expressions over the columns of a staged row.
 
 The rules of all thirteen tables travel in the plan as one small literal. So a single expression
-judges any column of any table, and mixed inserts are checked in one pass with no join.
+checks any column of any table, and mixed inserts are checked in one pass with no join.
 """
 
 from __future__ import annotations

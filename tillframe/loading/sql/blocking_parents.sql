@@ -1,9 +1,11 @@
--- uses: judged_inserts
-WITH wanted AS (SELECT unnest(parents) AS parent FROM judged_inserts WHERE verdict = 'foreign_key')
+-- uses: screened_inserts
+WITH wanted AS (
+    SELECT unnest(parents) AS parent FROM screened_inserts WHERE verdict = 'foreign_key'
+)
 SELECT split_part(parent, '/', 1) AS parent_table, split_part(parent, '/', 2)::BIGINT AS parent_id,
-       coalesce((SELECT arg_min(verdict, row_no) FROM judged_inserts WHERE full_key = parent),
+       coalesce((SELECT arg_min(verdict, row_no) FROM screened_inserts WHERE full_key = parent),
                 'never_sent') AS cause,
        count(*) AS blocked_inserts
 FROM wanted
-WHERE parent NOT IN (SELECT full_key FROM judged_inserts WHERE verdict = 'accepted')
+WHERE parent NOT IN (SELECT full_key FROM screened_inserts WHERE verdict = 'accepted')
 GROUP BY parent

@@ -1,2 +1,2 @@
--- uses: judged_inserts
-SELECT row_no, target_table, assigned_id, verdict FROM judged_inserts
+-- uses: screened_inserts
+SELECT row_no, target_table, assigned_id, verdict FROM screened_inserts

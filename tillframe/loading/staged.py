@@ -40,7 +40,7 @@ def inspect_inserts(staged: DataFrame) -> DataFrame:
     - ``ids`` lists the numbers in its leading columns, where the keys and foreign keys are.
     - ``omits_key`` says whether it waits for a generated key.
 
-    Judging exploded cells and folding them again keeps the work in generated code, and the fold
+    Checking exploded cells and folding them again keeps the work in generated code, and the fold
     happens before the shuffle, which therefore carries a few numbers per insert and no text.
     """
     rule_list = F.when(rules.is_well_formed(), rules.column_rules())
@@ -93,7 +93,10 @@ def insert_key(assigned_id: Column | None = None) -> Column:
 
 
 def key_struct(first: Column, second: Column | None = None) -> Column:
-    """One type for single and composite keys, so that all tables' keys go through one join."""
+    """One type for single and composite keys, so that all tables' keys go through one join.
+
+    A single key has a null second part. Inside a struct, Spark takes two nulls as equal.
+    """
     return F.struct(first.alias("key_1"), F.lit(second).cast("long").alias("key_2"))
 
 

@@ -1,6 +1,6 @@
 -- Category growth over the staged inserts that a load accepts.
--- uses: judged_inserts
-WITH accepted AS (SELECT * FROM judged_inserts WHERE verdict = 'accepted'),
+-- uses: screened_inserts
+WITH accepted AS (SELECT * FROM screened_inserts WHERE verdict = 'accepted'),
 sold AS (
     SELECT c.stored['name'] AS category, left(o.stored['order_date'], 4) AS order_year,
            l.stored['quantity']::DECIMAL(20,0) * l.stored['unit_price']::DECIMAL(10,2)
