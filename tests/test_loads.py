@@ -173,6 +173,14 @@ def test_upserted_orders(spark, request, data):
     )
 
 
+def test_a_stopped_backlog_of_orders_ends_as_one_plain_table(spark, small_data, tmp_path, stopping):
+    with stopping(lambda state: state["version"] == 2):
+        upserts.upsert_staged_orders(spark, small_data, tmp_path)
+    upserts.upsert_staged_orders(spark, small_data, tmp_path)
+    stored = spark.read.parquet(*Warehouse(spark, tmp_path).folders(upserts.CURRENT_ORDERS.name))
+    assert_matches_sql(stored, small_data, statement("upsert_staged_orders"))
+
+
 def test_neither_an_older_nor_an_unsound_insert_replaces_an_order(spark, tmp_path):
     batches = {
         "first": [insert(5, "customer_orders", order_id="007", status="completed")],

@@ -26,6 +26,9 @@ FALSE_PATTERN = r"(?i)\A(?:false|f|no|n|off|0)\z"
 
 # Holds the value of every column that has a bound.
 BOUNDED = "decimal(12,2)"
+_NUMBER = (
+    f"try_cast(IF(coalesce(rule.minimum, rule.maximum) IS NULL, NULL, stored_value) AS {BOUNDED})"
+)
 
 # The faults that a single cell can have, by precedence. As in a CHECK, a null outcome passes.
 CELL_FAULTS = {
@@ -36,10 +39,7 @@ CELL_FAULTS = {
         " AND (given OR (rule.default IS NULL AND NOT rule.generated))"
     ),
     "domain": "NOT array_contains(rule.allowed, raw_value)",
-    "range": (
-        f"rule.minimum > try_cast(stored_value AS {BOUNDED})"
-        f" OR rule.maximum < try_cast(stored_value AS {BOUNDED})"
-    ),
+    "range": f"rule.minimum > {_NUMBER} OR rule.maximum < {_NUMBER}",
 }
 
 # All faults that a row can have on its own, by precedence. A row with none of them is sound.

@@ -45,9 +45,18 @@ STARTER_INDICATORS = (
     "campaign_effectiveness",
 )
 
-# The table that lists the published indicators with their numbers and tabs.
+# The table that lists the published indicators with their numbers, tabs and suggested charts.
 INDICATOR_LIST = "indicator_list"
 
+# How to draw the indicators that are not best shown as bars.
+CHARTS = {
+    "monthly_revenue": "line",
+    "customer_growth": "line",
+    "store_performance": "table",
+    "yearly_sales_trend": "line",
+    "high_margin_low_volume": "table",
+}
+
 
 def publish_indicators(
     spark: SparkSession,
@@ -99,7 +108,8 @@ def refresh_dashboard(spark: SparkSession, source: Source, target: Target = None
     )
     counts = warehouse.row_counts(names)
     sizes = local_table(spark, counts.items(), "indicator string, row_count bigint")
-    return warehouse.read(INDICATOR_LIST).join(sizes, "indicator").orderBy("indicator_no")
+    listed = warehouse.read(INDICATOR_LIST).drop("chart")
+    return listed.join(sizes, "indicator").orderBy("indicator_no")
 
 
 def load_to_dashboard(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -117,5 +127,9 @@ def load_to_dashboard(spark: SparkSession, source: Source, target: Target = None
 
 def _listing(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     placed = [(report.__name__, tab) for tab, reports in TABS.items() for report in reports]
-    rows = [(name, number, tab) for number, (name, tab) in enumerate(placed, 1) if name in names]
-    return local_table(spark, rows, "indicator string, indicator_no int, tab int")
+    rows = [
+        (name, number, tab, CHARTS.get(name, "bar"))
+        for number, (name, tab) in enumerate(placed, 1)
+        if name in names
+    ]
+    return local_table(spark, rows, "indicator string, indicator_no int, tab int, chart string")
