@@ -18,8 +18,6 @@ MANY_TINY_JOBS = {
         " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "1m",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
 }
