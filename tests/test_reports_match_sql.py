@@ -50,3 +50,15 @@ def test_no_cross_joins_python_steps_or_forced_broadcasts(results, folder, awkwa
 @pytest.mark.parametrize("name", ESTIMATES_AND_MODELS)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_data, name):
     assert REPORTS[name](spark, empty_data).collect() == []
+
+
+@pytest.mark.parametrize("name", ["purchase_sequence", "timeline_audit", "product_families"])
+def test_a_result_outlives_everything_that_executors_hold(spark, medium_data, as_if_large, name):
+    result = REPORTS[name](spark, medium_data)
+    result.collect()
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, medium_data, statement(name))
