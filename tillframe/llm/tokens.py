@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillframe.llm.arrays import edges_of, from_binary, run_sums
+from tillframe.llm.arrays import from_binary, run_sums
 from tillframe.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many words, and then starts afresh.
-REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 1_000
+# A worker remembers the ids of about this many words. Beyond that it forgets the later half,
+# since the words it met first tend to be the common ones.
+REMEMBERED_WORDS = 800_000
+
+# New words are tokenised as one text, with this word after each to show where their ids end.
+_MARKER = b"\x01"
+_WORDS_PER_CALL = 250
 
 # Normalisers and a pre-tokenizer under which no token depends on anything beyond its own word.
 _WORDWISE_NORMALIZERS = [
@@ -54,45 +59,51 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary column of texts, end to end, and how many each text has."""
         if not self.wordwise:
-            encoded = [
-                self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-                for text in texts.to_pylist()
-            ]
-            return np.concatenate(encoded).astype(ID_TYPE), np.array(list(map(len, encoded)))
+            encoded = list(map(self._ids, texts.to_pylist()))
+            return np.concatenate(encoded), np.array(list(map(len, encoded)))
 
         words = split_words(texts)
         data, edges = from_binary(self._ids_of_words(words.distinct).take(words.codes))
         return data.view(ID_TYPE), run_sums(np.diff(edges), words.per_text) // ID_TYPE.itemsize
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        batch = [text.decode(errors="replace")]
+        (found,) = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        return np.array(found.ids, ID_TYPE)
+
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            for _ in range(len(self._known) // 2):
+                self._known.popitem()
         words = distinct.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.equal(ids, None)
+        for some in batched(words[new], _WORDS_PER_CALL):
+            self._known.update(zip(some, self._ids_of_new_words(some), strict=True))
+        ids[new] = np.fromiter(map(self._known.get, words[new]), object)
+        return pa.array(ids, pa.large_binary())
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode(errors="replace") for word in words]
-        found = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        per_word = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        edges = (edges_of(per_word) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [ids[a:b] for a, b in pairwise(edges)], strict=True))
+    def _ids_of_new_words(self, words: tuple[bytes, ...]) -> list[bytes]:
+        marker, ids = self._ids(_MARKER), self._ids((b" %b " % _MARKER).join([*words, b""]))
+        ends = np.flatnonzero(np.isin(ids, marker)).tolist()
+        if len(marker) != 1 or len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        return [ids[last + 1 : end].tobytes() for last, end in pairwise([-1, *ends])]
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
-    """An encoder that the tasks of one Python worker share."""
+    """An encoder that the tasks of one Python worker share. A task has one core to use."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
 def _is_wordwise(definition: dict) -> bool:
     normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    added = "".join(token["content"] for token in definition["added_tokens"])
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and (splitter.get("pretokenizers") or [splitter])[0] in _WORDWISE_SPLITS
-        and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])
+        and not any(map(str.isspace, added))
     )
