@@ -7,10 +7,14 @@
    first few, their *prefixes*. A set goes to the homes of its prefix's shingles.
 4. A crowded home is cut into tiles of bounded size. In each tile the size-aware join of
    ``overlap_join`` finds the prefixes that overlap, and those sets are compared in full.
-   A pair counts only at the home of its first common shingle, and so exactly once.
+   A pair counts only at the lowest home that both sets visit, and so exactly once.
 5. Pairs never leave a task. A tile gives one row per linked set: its number of links and its
    lowest relative there. Connected components of those rows are the groups.
 
+Counting the links among ``n`` different texts that all resemble each other takes time in
+proportion to ``n`` squared, spread over many tiles. Finding just the groups need not: sets that
+are already known to be connected are then not compared.
+
 A null text or one without words has an empty set and no link. Texts of any length are read whole.
 Every row is a document: repeated rows are copies of each other, and rows that share an id but not
 a text are unrelated. A null id names a group only if the group has no other. A similarity equal to
@@ -22,10 +26,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.llm.arrays import as_lists, edges_of, from_lists, ranges, run_sums
+from tillframe.llm.arrays import as_lists, edges_of, from_lists, ranges
 from tillframe.llm.overlap_join import OVERLAP, choose_boundary, overlapping_sets
 from tillframe.llm.rows import broadcast_if_few, document_key, without_keys
 from tillframe.llm.shingles import (
@@ -47,29 +51,35 @@ MIN_PERCENT = 75
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 500_000
 
+_VISIT = (
+    "home long, set_id long, size long, copies long, prefix long,"
+    " shared array<long>, lower_homes array<long>"
+)
+
 
 def similar_groups(
-    docs: DataFrame, width: int = WIDTH, min_percent: int = MIN_PERCENT
+    docs: DataFrame, width: int = WIDTH, min_percent: int = MIN_PERCENT, count_links: bool = True
 ) -> DataFrame:
-    """For each row: ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each row: ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Two rows link if the intersection of their sets of ``width``-word shingles is ``min_percent``
     of the union or more. ``component_id`` is the lowest id that links lead to, and ``n_links``
     the number of other rows linked directly.
     """
-    return _grouped_rows(docs, width, min_percent).select(
+    groups = _grouped_rows(docs, width, min_percent, count_links).select(
         F.col("key.doc_id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),
         "n_links",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = WIDTH, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """One row of each group of :func:`similar_groups`, unchanged: that with the lowest id."""
-    linked = _grouped_rows(docs, width, min_percent).filter("n_links > 0")
+    linked = _grouped_rows(docs, width, min_percent, all_links=False).filter("n_links > 0")
     per_key = linked.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     surplus = materialize(per_key.filter("NOT leads OR count > 1"), "near-duplicates")
     kept = without_keys(docs, document_key(), surplus)
@@ -83,13 +93,21 @@ def drop_near_duplicates(
     return kept.union(once.select("row.*"))
 
 
-def _grouped_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Each row's ``key``, ``size`` and ``n_links``, and the key of its group's ``leader``."""
+def _grouped_rows(docs: DataFrame, width: int, min_percent: int, all_links: bool) -> DataFrame:
+    """Each row's ``key`` and ``size``, the ``n_links`` found, and its group's ``leader`` key."""
     if width < 1 or not 50 < min_percent <= 100:
         raise ValueError("width must be positive and min_percent above 50 and at most 100")
+
+    def visit(shared: SharedShingles, sets: pa.Table) -> pa.Table:
+        return _visits(shared, sets, min_percent)
+
     corpus = distinct_sets(docs, width)
-    links = materialize(_links(corpus, min_percent), "links")
-    roots = connected_components(links, "set_id", "relative").withColumnRenamed("node", "set_id")
+    visits = materialize(map_shared_shingles(corpus, visit, _VISIT), "visits")
+    if all_links:
+        links = _links(_tiles(visits.withColumn("settled", F.lit(False))), min_percent)
+        roots = _roots(links)
+    else:
+        links, roots = _spanning_links(visits, min_percent)
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     linked = (
         corpus.sets.join(partners, "set_id", "left")
@@ -112,39 +130,84 @@ def _grouped_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
 
 
-def _links(corpus: ShingleSets, min_percent: int) -> DataFrame:
-    """For each tile and set with a link there: its lowest ``relative`` and its ``partners``."""
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links, "set_id", "relative").withColumnRenamed("node", "set_id")
 
-    def visit(shared: SharedShingles, sets: pa.Table) -> pa.Table:
-        return _visits(shared, sets, min_percent)
+
+def _links(tiles: DataFrame, min_percent: int) -> DataFrame:
+    """For each tile and set with a link there: its lowest ``relative`` and its ``partners``.
+
+    A row of ``tiles`` is a visit in its own ``block``, on the way to meet the ``other`` one.
+    """
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, min_percent)
 
-    schema = (
-        "set_id long, size long, copies long, home long, shared array<long>, at_home array<boolean>"
+    corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    grouped = tiles.withColumns(corners).groupBy("home", *corners)
+    found = grouped.applyInArrow(join, "set_id long, relative long, partners long")
+    return materialize(found, "links")
+
+
+def _blocks_for(visitors: Column) -> Column:
+    """The aggregate that says how many blocks these visitors of a home need."""
+    sets, shingles = F.count_if(visitors), F.sum(F.when(visitors, F.col("size")))
+    return F.least(F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES)), sets)
+
+
+def _tiles(visits: DataFrame) -> DataFrame:
+    """Tiles in which any two visitors of a home meet once, unless both are ``settled``."""
+    settled, unsettled = F.col("settled"), F.col("open_blocks")
+    homes = visits.groupBy("home").agg(
+        _blocks_for(~settled).alias("open_blocks"), _blocks_for(settled).alias("settled_blocks")
     )
-    visits = materialize(map_shared_shingles(corpus, visit, schema), "visits")
-    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
-    homes = visits.groupBy("home").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    crowded = materialize(homes.filter("blocks > 1"), "crowded-homes")
-    tiles = (
-        lookup(visits, crowded, "home", "left", spread_by="set_id")
-        .fillna(1, ["blocks"])
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+    crowded = materialize(homes.filter("open_blocks != 1 OR settled_blocks != 0"), "crowded-homes")
+    sized = lookup(visits, crowded, "home", "left", spread_by="set_id")
+    sized = sized.fillna({"open_blocks": 1, "settled_blocks": 0}).filter(unsettled > 0)
+
+    lot = F.xxhash64("set_id")
+    block = F.when(settled, unsettled + F.pmod(lot, "settled_blocks"))
+    meets = F.when(settled, unsettled).otherwise(unsettled + F.col("settled_blocks"))
+    return sized.select(
+        *visits.columns,
+        block.otherwise(F.pmod(lot, unsettled)).alias("block"),
+        F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"),
     )
-    result = "set_id long, relative long, partners long"
-    return tiles.groupBy("home", "low", "high").applyInArrow(join, result)
 
 
-def _visits(shared: SharedShingles, sets: pa.Table, min_percent: int) -> pa.Table:
-    """A row for each set that may have a link and each home at which that link may be counted.
+def _spanning_links(visits: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Enough links to connect all that any links would, and the roots of those components.
 
-    ``at_home`` covers the set's prefix, and marks the shingles whose home this is.
+    First each block meets only itself and its home's most typical set. That settles a crowd of
+    near copies into one component. Then only the visitors outside it meet the other blocks.
     """
+    hub = F.max(F.struct(F.col("prefix") / F.col("size"), "set_id"))["set_id"]
+    homes = visits.groupBy("home").agg(_blocks_for(F.lit(True)).alias("blocks"), hub.alias("hub"))
+    crowded = materialize(homes.filter("blocks > 1"), "crowded-homes")
+    sized = lookup(visits, crowded, "home", "left", spread_by="set_id").fillna({"blocks": 1})
+    everywhere = F.when(F.col("set_id") == F.col("hub"), F.expr("sequence(0, blocks - 1)"))
+    blocks = everywhere.otherwise(F.array(F.pmod(F.xxhash64("set_id"), "blocks")))
+    own_tiles = sized.select(*visits.columns, F.explode(blocks).alias("block"))
+    links = _links(own_tiles.withColumn("other", F.col("block")), min_percent)
+    roots = _roots(links)
+    if crowded.isEmpty():
+        return links, roots
+
+    crowd = sized.filter("blocks > 1").join(roots, "set_id", "left")
+    crowd = crowd.select(*visits.columns, F.coalesce("root", "set_id").alias("root"))
+    components = crowd.groupBy("home", "root").count()
+    largest = components.groupBy("home").agg(F.max(F.struct("count", "root")).alias("largest"))
+    crowd = lookup(crowd, materialize(largest, "largest-components"), "home", spread_by="set_id")
+    crowd = crowd.select(*visits.columns, (F.col("root") == F.col("largest.root")).alias("settled"))
+    further = _links(_tiles(crowd), min_percent)
+    if further.isEmpty():
+        return links, roots
+    edges = roots.toDF("set_id", "relative").union(further.drop("partners"))
+    return links.union(further), _roots(edges)
+
+
+def _visits(shared: SharedShingles, sets: pa.Table, min_percent: int) -> pa.Table:
+    """A row for each set that may have a link and each home at which it may find that link."""
     set_ids, sizes = sets["set_id"].to_numpy(), sets["size"].to_numpy()
     starts = np.searchsorted(shared.set_ids, set_ids)
     counts = np.searchsorted(shared.set_ids, set_ids, side="right") - starts
@@ -155,53 +218,56 @@ def _visits(shared: SharedShingles, sets: pa.Table, min_percent: int) -> pa.Tabl
         "row": np.repeat(np.arange(len(sets)), leading),
         "home": shared.homes[ranges(starts, leading)],
     }
-    row, home = pd.DataFrame(calls).drop_duplicates().to_numpy().T
-
-    prefixes = spare[row] + OVERLAP
-    at_home = shared.homes[ranges(starts[row], prefixes)] == np.repeat(home, prefixes)
+    row, home = pd.DataFrame(calls).drop_duplicates().sort_values(["row", "home"]).to_numpy().T
+    first_visit = np.searchsorted(row, row)
+    lower = np.arange(len(row)) - first_visit
     return pa.table(
         {
+            "home": home,
             "set_id": set_ids[row],
             "size": sizes[row],
             "copies": sets["copies"].to_numpy()[row],
-            "home": home,
+            "prefix": spare[row] + OVERLAP,
             "shared": as_lists(shared.shingles[ranges(starts[row], counts[row])], counts[row]),
-            "at_home": as_lists(at_home, prefixes),
+            "lower_homes": as_lists(home[ranges(first_visit, lower)], lower),
         }
     )
 
 
+def _bitsets(lists: pa.ChunkedArray) -> np.ndarray:
+    """A row of bits for each list, with a place for every value that two lists or more have."""
+    values, lengths = from_lists(lists)
+    codes, _ = pd.factorize(values)
+    common = np.bincount(codes) > 1
+    owners = np.repeat(np.arange(len(lengths)), lengths)[common[codes]]
+    places = (np.cumsum(common) - 1)[codes[common[codes]]]
+    bits = np.zeros((len(lengths), common.sum() // 64 + 1), np.uint64)
+    np.add.at(bits.ravel(), owners * bits.shape[1] + places // 64, 1 << places.view(np.uint64) % 64)
+    return bits
+
+
 def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    tile = tile.take(np.argsort(from_lists(tile["at_home"])[1], kind="stable"))
-    set_ids, sizes, copies, block = (
-        tile[name].to_numpy() for name in ("set_id", "size", "copies", "block")
+    tile = tile.sort_by("prefix")
+    set_ids, sizes, copies, block, prefix_sizes = (
+        tile[name].to_numpy() for name in ("set_id", "size", "copies", "block", "prefix")
     )
     one_block = tile["low"][0] == tile["high"][0]
     shingles, counts = from_lists(tile["shared"])
-    at_home, prefix_sizes = from_lists(tile["at_home"])
-    shingles, distinct = pd.factorize(shingles)
-    starts = edges_of(counts)
-    prefixes = shingles[ranges(starts[:-1], prefix_sizes)]
-    counted_here = np.zeros(len(distinct), bool)
-    counted_here[prefixes[at_home]] = True
-
-    holder = np.full(len(distinct), -1, np.int32)
+    prefixes, _ = pd.factorize(shingles[ranges(edges_of(counts)[:-1], prefix_sizes)])
+    shared, lower_homes = _bitsets(tile["shared"]), _bitsets(tile["lower_homes"])
+
     relative, partners = set_ids.copy(), np.zeros(len(tile), np.int64)
     boundary = choose_boundary(prefixes, prefix_sizes)
     for probe, others in overlapping_sets(prefixes, prefix_sizes, boundary):
-        others = others[one_block | (block[others] != block[probe])]
-        holder[shingles[starts[probe] : starts[probe + 1]]] = probe
-        theirs = shingles[ranges(starts[others], counts[others])]
-        in_both = holder[theirs] == probe
-        common = run_sums(in_both, counts[others])
-        first_common = theirs[in_both][edges_of(common)[:-1]]
-        similar = 100 * common >= min_percent * (sizes[probe] + sizes[others] - common)
-        linked = others[similar & counted_here[first_common]]
-
+        met_before = (lower_homes[others] & lower_homes[probe]).any(axis=1)
+        others = others[~met_before & (one_block | (block[others] != block[probe]))]
+        common = np.bitwise_count(shared[others] & shared[probe]).sum(axis=1, dtype=np.int64)
+        linked = others[100 * common >= min_percent * (sizes[probe] + sizes[others] - common)]
         partners[probe] += copies[linked].sum()
         partners[linked] += copies[probe]
-        joined = np.unique(np.append(relative[linked], relative[probe]))
-        relative[np.isin(relative, joined)] = joined[0]
+        if (relative[linked] != relative[probe]).any():
+            joined = np.unique(np.append(relative[linked], relative[probe]))
+            relative[np.isin(relative, joined)] = joined[0]
     found = partners > 0
     return pa.table(
         {"set_id": set_ids[found], "relative": relative[found], "partners": partners[found]}
