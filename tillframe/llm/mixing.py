@@ -26,7 +26,9 @@ from tillframe.llm.rows import broadcast_if_few, document_key, uniform
 from tillframe.session import materialize
 
 BUCKETS = 1 << 15
-WORD = r"[^\x20\x09-\x0D]+"
+
+# One match per word. Its group is what the classifier sees: the first run of letters and digits.
+WORD = r"(?=\S)[^\p{L}\p{N}\s]*+([\p{L}\p{N}]*+)\S*+"
 
 # Words are far from independent, and taken at face value they make every posterior 0 or 1. So a
 # text counts as its average word seen this many times, which leaves mixed texts in between.
@@ -166,7 +168,7 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 1)
 
 
 def _bucket() -> Column:
