@@ -6,8 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from tillframe.model import SCHEMAS
-
 # Settings under which small tables take the paths that large ones do: nothing is broadcast and
 # no shuffle collapses into a single partition. The time zone is far from UTC for good measure.
 AS_IF_LARGE = {
@@ -33,11 +31,9 @@ def duck(folder, sql):
     """The result of ``sql`` over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
