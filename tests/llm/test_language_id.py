@@ -50,7 +50,8 @@ def test_weak_text_follows_the_other_evidence_and_strong_text_does_not(spark, mo
 
 
 def test_a_tie_goes_to_the_first_language(spark, model):
-    (row,) = language_id.identify_languages(local_table(spark, [(None,) * 4], ITEMS), model).collect()
+    nothing = local_table(spark, [(None,) * 4], ITEMS)
+    (row,) = language_id.identify_languages(nothing, model).collect()
     assert row == (None, "de", pytest.approx(0.25), None, False)
 
 

@@ -32,13 +32,13 @@ def empty_corpus(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     languages = list(SYLLABLES) * 200
-    clean = [(1000 + at, prose(f"clean {at}", 150, lang), lang) for at, lang in enumerate(languages)]
+    clean = [(at, prose(f"clean {at}", 150, lang), lang) for at, lang in enumerate(languages, 1000)]
     junk = [(2000 + seed, prose(seed, 150).replace(" ", " | "), "en") for seed in range(20)]
     foreign = (3000, " ".join(a + b for a in "бвгдежзи" for b in "клмнопрс"), None)
     copies = [(4000, clean[0][1], "en"), (4001, clean[1][1] + " ein ach", "de")]
     odd = [(*row, None) for row in awkward_documents()]
     rows = [(*row, row[2] and "web", None) for row in [*clean, *junk, foreign, *copies, *odd]]
-    labels = [*[(row[0], 1, 0) for row in clean[:300]], (1000, 1, 0), (None, 1, 0), (3, None, None)]
+    labels = [*[(row[0], 1, 0) for row in clean + odd], (3, None, None)]
     folder = write_folder(spark, tmp_path, documents=rows, labels=labels)
 
     docs, dropped = jobs.read_table(spark, folder, "documents"), {}

@@ -35,7 +35,6 @@ from tillframe.llm.rows import broadcast_if_few, document_key, without_keys
 from tillframe.llm.shingles import (
     FINGERPRINT,
     SharedShingles,
-    ShingleSets,
     distinct_sets,
     lowest_key,
     map_shared_shingles,

@@ -65,7 +65,9 @@ def fit_languages(docs: DataFrame, folder: str) -> language_id.TextModel:
     return language_id.fit_text_model(_vetted(docs, folder, MAX_LANGUAGE_EXAMPLES))
 
 
-def fit_mixture(docs: DataFrame, folder: str, budget_share: float, max_rate: float) -> mixing.Mixture:
+def fit_mixture(
+    docs: DataFrame, folder: str, budget_share: float, max_rate: float
+) -> mixing.Mixture:
     """Rates for ``TARGET_WEIGHTS``, with the domains learnt from documents labelled as good."""
     examples = _vetted(docs, folder, MAX_DOMAIN_EXAMPLES).selectExpr("text", "lang AS domain")
     classifier = mixing.fit_domain_classifier(examples, list(TARGET_WEIGHTS))

@@ -61,7 +61,7 @@ class TextModel:
 
 
 def fit_text_model(examples: DataFrame) -> TextModel:
-    """Count the trigrams of the column ``text`` by ``lang``; rows without a language are ignored."""
+    """Count the trigrams of ``text`` by ``lang``; rows without a language are ignored."""
     examples = examples.filter(F.col("lang") != UNKNOWN)
     found = examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:

@@ -116,7 +116,8 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
 
     common_counts = dict(zip(common["word"], common["count"], strict=True))
     shared = docs.sparkSession.sparkContext.broadcast(common_counts)
-    return LanguageModel(tokens, distinct, shared, counts.filter(~is_common), symbols, mass, network)
+    rare = counts.filter(~is_common)
+    return LanguageModel(tokens, distinct, shared, rare, symbols, mass, network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -147,7 +147,8 @@ class _LineReader(HTMLParser):
         own_marks = _marks(tag, attributes) - ({"header"} if content else set())
         unseen = unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag not in _BLOCKS:
-            return _Place(tag, block, container, prose_in, content, marks, unseen or bool(own_marks))
+            unseen = unseen or bool(own_marks)
+            return _Place(tag, block, container, prose_in, content, marks, unseen)
 
         if tag == "main" or attributes.get("role") == "main":
             content, marks = max(content, MAIN), frozenset()

@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from tillframe.llm.rows import broadcast_if_few, document_key, uniform
 from tillframe.session import materialize
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 17
+
+# The share of a domain's words that are taken to be drawn from all domains together.
+POOLED_SHARE = 0.02
 
 # One match per word. Its group is what the classifier sees: the first run of letters and digits.
 WORD = r"(?=\S)[^\p{L}\p{N}\s]*+([\p{L}\p{N}]*+)\S*+"
@@ -69,7 +72,9 @@ def fit_domain_classifier(examples: DataFrame, domains: Sequence[str]) -> Domain
     seen = _entries("seen", domains)
     totals = [total or 0 for total in counts.agg(*map(F.sum, seen)).first()]
 
-    logs = [F.log((n + 1) / (total + BUCKETS)) for n, total in zip(seen, totals, strict=True)]
+    pooled = sum(seen) / (sum(totals) or 1)
+    shares = [count / (total or 1) for count, total in zip(seen, totals, strict=True)]
+    logs = [F.log((1 - POOLED_SHARE) * share + POOLED_SHARE * pooled) for share in shares]
     masses = totals if any(totals) else [1] * len(domains)
     return DomainClassifier(
         tuple(domains),
@@ -141,9 +146,10 @@ def fit_rates(
         # Nesterov's momentum. With each residual measured in its domain's available tokens, and
         # each gradient in its document's, a step of length one is as long as is safe.
         momentum = (step - 1) / (step + 2)
+        by_domain = zip(totals, last_totals, targets, available, strict=True)
         residuals = [
             (now + momentum * (now - last) - target) / (tokens or 1)
-            for now, last, target, tokens in zip(totals, last_totals, targets, available, strict=True)
+            for now, last, target, tokens in by_domain
         ]
         gradient = sum(p * residual for p, residual in zip(posterior, residuals, strict=True))
         ahead = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
@@ -155,8 +161,8 @@ def fit_rates(
             break
 
     rates = rows.drop("last_rate").withColumn("copies", F.floor(F.col("rate") + uniform("key")))
-    by_domain = [dict(zip(weights, tokens, strict=True)) for tokens in (targets, totals)]
-    return Mixture(materialize(rates, "rates"), *by_domain, step)
+    named = [dict(zip(weights, tokens, strict=True)) for tokens in (targets, totals)]
+    return Mixture(materialize(rates, "rates"), *named, step)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -172,8 +178,9 @@ def _words() -> Column:
 
 
 def _bucket() -> Column:
+    """A word of punctuation alone has none, and so is no evidence."""
     word = F.col("word")
-    return F.when(word.isNotNull(), F.pmod(F.hash(word), F.lit(BUCKETS))).alias("bucket")
+    return F.when(word != "", F.pmod(F.hash(word), F.lit(BUCKETS))).alias("bucket")
 
 
 def _entries(array: str, domains: Sequence[str] | Mapping[str, float]) -> list[Column]:

@@ -5,6 +5,7 @@ from the whole raw corpus (Xie et al., "Data Selection for Language Models via I
 Resampling", 2023). A text's score is its mean log ratio per n-gram: near zero or above for text
 like the trusted one, and well below for text full of what only the raw corpus has. A fixed
 threshold takes the place of resampling, so the verdict on a text never depends on chance.
+The trusted texts should be a fair sample of what is wanted: a language that they lack scores low.
 
 A null text counts as empty; an empty text has all counts 0 and score 0, and fails the rules.
 Texts of any length are read whole. Every row is judged on its own, so repeated rows and null ids

@@ -29,7 +29,7 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The rows of ``docs`` that ``labels`` names, for at most ``max_examples`` ids chosen by hash."""
+    """The rows of ``docs`` that ``labels`` names, for up to ``max_examples`` ids chosen by hash."""
     ids = labels.select("doc_id").dropna().distinct()
     # Thinning first spares the limit from gathering its full count from every partition.
     thinned = ids.filter(uniform("doc_id") * ids.count() < 2 * max_examples)
@@ -38,6 +38,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``key`` is not in the column ``key`` of ``unwanted``."""
+    """The rows of ``docs``, unchanged, whose ``key`` is not among the keys of ``unwanted``."""
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
     return keyed.join(broadcast_if_few(unwanted.select("key")), "key", "left_anti").select("row.*")

@@ -69,7 +69,8 @@ def assign_shards(rows: DataFrame, hash_by: Sequence[str], directory: DataFrame)
     """
     bits = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
     slot = F.call_function("shiftright", "shard_id", F.col("depth") - bits).alias("slot")
-    slots = directory.groupBy(slot).agg(F.collect_list(F.struct("shard_id", "depth")).alias("below"))
+    below = F.collect_list(F.struct("shard_id", "depth")).alias("below")
+    slots = directory.groupBy(slot).agg(below)
 
     hashed = rows.select(F.struct("*").alias("row"), _marked_hash(hash_by))
     found = hashed.withColumn("slot", _bucket_of(F.col("hash"), bits))

@@ -39,8 +39,11 @@ _PRIME = 1_000_000_007
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """``members`` has each input row's ``key``, ``size`` and fingerprint. ``sets`` has each distinct
-    set that is not empty: ``set_id``, fingerprint, ``size``, ``copies`` and its lowest ``key``."""
+    """The texts of a corpus, and their sets.
+
+    ``members`` has each input row's ``key``, ``size`` and fingerprint. ``sets`` has each distinct
+    set that is not empty: ``set_id``, fingerprint, ``size``, ``copies`` and its lowest ``key``.
+    """
 
     docs: DataFrame
     width: int

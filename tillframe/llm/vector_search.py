@@ -196,4 +196,5 @@ def _search_tile(vectors: pa.Table, queries: pa.Table, marks: np.ndarray, k: int
             rows[number, : len(best)], scores[number, : len(best)] = best, best_scores
     found = rows >= 0
     result = queries.select(["query", "query_id"]).take(np.nonzero(found)[0])
-    return result.append_column("vec_id", [ids[rows[found]]]).append_column("score", [scores[found]])
+    result = result.append_column("vec_id", [ids[rows[found]]])
+    return result.append_column("score", [scores[found]])

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillframe.llm import warc_records as records
 from tillframe.llm.rows import shuffle_partitions
@@ -62,7 +63,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     spans = _reachable(materialize(candidates, "candidates"), (longest - 1) // range_bytes)
     _require_whole(files, spans)
 
-    schema = "file string, offset long, fields map<string, string>, http_header string, payload binary"
+    schema = from_arrow_type(_RECORD).toDDL()
     return map_batches(spans.repartition(tasks, "file", "offset"), _read_spans, schema)
 
 

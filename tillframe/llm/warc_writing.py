@@ -64,7 +64,9 @@ def write_archives(
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
             for page in chain([first], rows):
                 record = _page_record(date, **page)
-                archive.write(zlib.compress(record, GZIP_LEVEL, GZIP_WINDOW) if compress else record)
+                if compress:
+                    record = zlib.compress(record, GZIP_LEVEL, GZIP_WINDOW)
+                archive.write(record)
                 count += 1
         files.move(draft, f"{path}/{name}")
         yield pa.record_batch({"file": [f"{folder}/{name}"], "records": [count]})
