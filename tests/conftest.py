@@ -16,7 +16,10 @@ MANY_TINY_JOBS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn600m -XX:+UseTransparentHugePages"
         " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        " -Djdk.lang.Process.launchMechanism=vfork"
     ),
+    # Without its native library Hadoop starts a process for every file, checksum files included.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",

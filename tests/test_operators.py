@@ -15,7 +15,7 @@ from tests.compare import in_order, plan_of, tuples
 from tillframe.operators import free_ranks
 from tillframe.operators.components import connected_components
 from tillframe.operators.itemsets import frequent_itemsets
-from tillframe.operators.joins import lookup
+from tillframe.operators.joins import key_ranges, lookup, narrowed, unseen
 from tillframe.operators.near_texts import one_edit_links
 from tillframe.operators.pairs import frequent_pairs, pair_in_tiles
 from tillframe.operators.quantiles import medians, percentiles
@@ -62,6 +62,15 @@ def test_lookup_salts_list_keys_that_differ_in_nullability(spark, skewed):
     assert joined.count() == skewed.filter("key = 0").count()
 
 
+def test_one_stray_key_does_not_widen_what_a_batch_reads(spark):
+    keys = [-(2**63), 7, *range(10**12, 10**12 + 50), 2**63 - 1]
+    batch = local_table(spark, [(key,) for key in keys], "id long")
+    assert key_ranges(batch.filter("id BETWEEN 0 AND 1e13"), "id") == [(7, 7), (keys[2], keys[-2])]
+    assert tuples(narrowed(spark.range(1000), batch, "id")) == [(7,)]
+    assert in_order(unseen(batch, batch.filter("id < 0 OR id > 7"), "id")) == [(7,)]
+    assert tuples(narrowed(batch, batch.limit(0), "id")) == []
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, skewed, "key", "full", spread_by="id")

@@ -1,16 +1,23 @@
-"""A many-to-one join that no single key can overload."""
+"""Joins that no single key can overload, and that read little of a table for a small batch."""
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are spotted on this fraction of the rows. That only chooses which keys are salted:
-# the join itself takes every row, and its result is the same whichever keys are chosen.
+from tillframe.session import materialize
+
+# Hot keys are spotted on this fraction of the rows, or on this many bytes of keys if that is more.
+# That only chooses which keys are salted: the join itself takes every row, and its result is the
+# same whichever keys are chosen. So the outcomes of recent probes can safely be used again.
 PROBE_FRACTION = 0.01
+PROBE_BYTES = 1 << 20
+REMEMBERED_PROBES = 64
 MIN_SIGHTINGS = 20
 
 # A hot key holds at least one part in this many of the rows, so there are never more than this.
@@ -20,11 +27,16 @@ MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 8
 _SALT = "_salt"
 
+# A batch's keys are counted in this many cells, and then covered by at most this many ranges.
+KEY_CELLS = 1_024
+MAX_KEY_RANGES = 16
+
+_probes: deque[tuple[tuple[int, int], dict[int, int]]] = deque(maxlen=REMEMBERED_PROBES)
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -64,15 +76,56 @@ def lookup(
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """As much of ``stored`` as a join with ``batch`` needs. The first key must be an integer.
+
+    Unless the table is small anyway, the ranges of the batch's keys are pushed into its scan, and
+    only rows with those keys are kept. One stray key adds a short range, not all that lies between.
+    """
+    if fits_broadcast(stored):
+        return stored
+    keys = [on] if isinstance(on, str) else list(on)
+    wanted = materialize(batch.select(keys).distinct(), "batch-keys")
+    within = [f"{keys[0]} BETWEEN {low} AND {high}" for low, high in key_ranges(wanted, keys[0])]
+    found = stored.filter(" OR ".join(within) or "false").join(wanted, keys, "left_semi")
+    return materialize(found.select(stored.columns), "rows-in-play")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose keys ``stored`` does not have, at the cost of ``narrowed``."""
+    return batch.join(narrowed(stored.select(on), batch, on), on, "left_anti").select(batch.columns)
+
+
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few closed ranges that cover an integer column, leaving out its widest gaps."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return []
+    cell = F.expr(f"{key} div {(highest - lowest) // KEY_CELLS + 1}")
+    cells = sorted(rows.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[2], after[1]) for before, after in pairwise(cells) if after[1] > before[2] + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_KEY_RANGES - 1]
+    ends = [lowest, *(end for gap in sorted(widest) for end in gap), highest]
+    return list(zip(ends[::2], ends[1::2], strict=True))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For the hash of each key that would fill half a partition, how many ways to split it."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = max(0.5 / partitions, 1 / MAX_HOT_KEYS)
-    probe = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0)
-    sightings = probe.groupBy("key").count()
+    keys = rows.select(key_hash.alias("key"))
+    question = keys.semanticHash(), partitions
+    if (salts := dict(_probes.copy()).get(question)) is not None:
+        return salts
+
+    fraction = min(max(PROBE_FRACTION, PROBE_BYTES / max(_estimated_bytes(keys), 1)), 1.0)
+    sightings = keys.sample(fraction, seed=0).groupBy("key").count()
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = sightings.filter(F.col("count") >= MIN_SIGHTINGS).select("key", share.alias("share"))
-    return {
-        row.key: math.ceil(row.share * partitions * SALTS_PER_PARTITION)
-        for row in hot.filter(F.col("share") >= hot_share).collect()
-    }
+    hot = hot.filter(F.col("share") >= max(0.5 / partitions, 1 / MAX_HOT_KEYS)).collect()
+    salts = {row.key: math.ceil(row.share * partitions * SALTS_PER_PARTITION) for row in hot}
+    _probes.append((question, salts))
+    return salts

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -35,6 +36,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For folders whose completion is known in another way, which saves a file for each.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 CONCURRENT_JOBS = 8
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
@@ -57,16 +61,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillframe-"))
-        root = context.getCheckpointDir()
+        root = _temporary_folder()
     folder = f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
     if (made := _scope_folders.get()) is not None:
         made.append(folder)
     return folder
 
 
+@cache
+def _temporary_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tillframe-')}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch folders made inside. Results must be used up by then.
@@ -92,7 +100,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
