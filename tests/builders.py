@@ -62,6 +62,8 @@ def hand_worked_chain():
         "stores": rows(
             "stores", "store_id name region", (1, "Centre", "North"), (2, "Idle", "North")
         ),
+        "employees": rows("employees", "employee_id", 1),
+        "suppliers": rows("suppliers", "supplier_id", 1),
         "customers": rows(
             "customers",
             "customer_id segment",
@@ -239,6 +241,10 @@ def awkward_chain(seed=0):
         "line_id order_id product_id",
         *[(10**6 + n, *pair) for n, pair in enumerate(whole_catalogue)],
     )
+    chain["employees"] = table(
+        "employees", [1, *ids(9)[1:]], store_id=stores[:-2], salary=prices, active=[True, False]
+    )
+    chain["staged_repairs"] = [(row[0], *row[2:]) for row in awkward_inserts(seed + 1, count=300)]
     return chain
 
 

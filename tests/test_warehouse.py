@@ -1,5 +1,6 @@
 """Commits are whole, dated tables are pruned, and nobody else's files are removed."""
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -8,19 +9,60 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order, settings
 from tillframe.session import local_table, materialize, run_together, scratch_folder, scratch_scope
+from tillframe.sources.folders import Folder
 from tillframe.sources.keyed_table import KeyedTable
-from tillframe.sources.warehouse import ConcurrentWriteError, Warehouse
+from tillframe.sources.warehouse import ConcurrentWriteError, Warehouse, open_warehouse
 
 
 def test_replace_append_and_notes_are_seen_by_the_next_reader(spark, tmp_path):
     Warehouse(spark, tmp_path).commit(replace={"a": spark.range(2), "b": spark.range(3)})
-    earlier = Warehouse(spark, tmp_path)
     Warehouse(spark, tmp_path).commit(
         replace={"a": spark.range(0)}, append={"b": spark.range(1)}, notes={"batch": 2}
     )
     later = Warehouse(spark, tmp_path)
     assert later.row_counts("abc") == {"a": 0, "b": 4, "c": 0} and later.notes == {"batch": 2}
-    assert earlier.row_counts("ab") == {"a": 2, "b": 3}
+    for name in "ab":
+        assert in_order(spark.read.parquet(f"{tmp_path}/{name}")) == in_order(later.read(name))
+
+
+@pytest.mark.parametrize("renames", range(1, 9))
+def test_a_stop_among_the_renames_is_hidden_and_then_mended(spark, tmp_path, monkeypatch, renames):
+    def numbers(*span):
+        return spark.range(*span, numPartitions=1)
+
+    def assert_changed(read):
+        assert [in_order(read(name)) for name in "ab"] == [[(7,)], [(0,), (2,), (8,)]]
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    Warehouse(spark, tmp_path).commit(replace={"a": numbers(3), "b": numbers(3)})
+    move, allowed = Folder.move, iter(range(renames))
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        Warehouse(spark, tmp_path).commit(
+            replace={"a": numbers(7, 8)}, remove={"b": numbers(1, 2)}, append={"b": numbers(8, 9)}
+        )
+    assert_changed(Warehouse(spark, tmp_path).read)
+    open_warehouse(spark, tmp_path)
+    assert_changed(lambda name: spark.read.parquet(f"{tmp_path}/{name}"))
+
+
+def test_a_folder_that_is_no_table_is_never_taken_over(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, tmp_path).commit(replace={"a": spark.range(1)})
+
+
+def test_removing_rewrites_only_the_files_that_hold_the_rows(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.commit(replace={"a": spark.range(0, 40, 1, 4)})
+    before = set(tmp_path.glob("a/*.parquet"))
+    warehouse.commit(remove={"a": spark.range(35, 99)})
+    assert in_order(warehouse.read("a")) == in_order(spark.range(35))
+    assert len(before & set(tmp_path.glob("a/*.parquet"))) == 3
 
 
 def test_a_failed_write_commits_none_of_the_tables(spark, tmp_path):
@@ -31,7 +73,8 @@ def test_a_failed_write_commits_none_of_the_tables(spark, tmp_path):
         warehouse.commit(replace={"a": spark.range(9), "b": broken})
     reopened = Warehouse(spark, tmp_path)
     assert reopened.names == ["a"] and reopened.read("a").count() == 2
-    assert any("/a/" in folder for folder in reopened.unused_folders())
+    assert spark.read.parquet(f"{tmp_path}/a").count() == 2
+    assert any("/_staged/a-" in folder for folder in reopened.unused_folders())
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -49,25 +92,25 @@ def test_appended_rows_must_fit_the_table(spark, tmp_path):
         warehouse.commit(append={"a": spark.range(1).toDF("other")})
 
 
-def test_compacting_keeps_the_rows_in_one_folder(spark, tmp_path):
+def test_many_appends_leave_few_files_and_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillframe.sources.warehouse.COMPACT_EVERY", 4)
     warehouse = Warehouse(spark, tmp_path)
-    for first in (0, 5):
-        warehouse.commit(append={"a": spark.range(first, first + 5)})
-    warehouse.compact("a")
-    assert len(warehouse.read("a").inputFiles()) == 1
-    assert in_order(warehouse.read("a")) == in_order(spark.range(10))
+    for first in range(13):
+        warehouse.commit(append={"a": spark.range(first, first + 1, 1, 1)})
+        assert len(warehouse.read("a").inputFiles()) < 4
+    assert in_order(warehouse.read("a")) == in_order(spark.range(13))
+    warehouse.discard_own_superseded()
+    assert len(list(tmp_path.glob("_commits/*.json"))) == 2 and not warehouse.unused_folders()
 
 
-def test_only_its_own_replaced_folders_are_discarded(spark, tmp_path):
+def test_only_its_own_replaced_files_are_discarded(spark, tmp_path):
     Warehouse(spark, tmp_path).commit(replace={"a": spark.range(1)})
     warehouse = Warehouse(spark, tmp_path)
-    (foreign,) = warehouse.folders("a")
     warehouse.commit(replace={"a": spark.range(2)})
-    (own,) = warehouse.folders("a")
     warehouse.commit(replace={"a": spark.range(3)})
     warehouse.discard_own_superseded()
-    assert not Path(own).exists()
-    assert warehouse.unused_folders() == [foreign] and warehouse.read("a").count() == 3
+    (foreign,) = [folder for folder in warehouse.unused_folders() if "/a-" in folder]
+    assert spark.read.parquet(foreign).count() == 1 and warehouse.read("a").count() == 3
 
 
 def test_a_date_range_reads_its_own_months_only(spark, tmp_path):
@@ -77,9 +120,11 @@ def test_a_date_range_reads_its_own_months_only(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):
         warehouse.commit(append={"days": days}, dated_by={"days": "day"})
+    ends = warehouse.read_months("days", days.filter("month(day) IN (1, 4)"))
+    assert ends.count() == 2 * (31 + 29)
     # Deliberately corrupted for the test: reading these files would fail.
-    for file in tmp_path.glob("days/*/stored_month=2024-0[14]-01/*.parquet"):
-        file.write_bytes(b"unreadable")
+    outer_months = tmp_path.glob("days/stored_month=2024-0[14]-01/*.parquet")
+    assert len([file.write_bytes(b"unreadable") for file in outer_months]) == 4
     found = warehouse.read_dates("days", date(2024, 2, 29), date(2024, 3, 1))
     assert in_order(found) == [(date(2024, 2, 29),)] * 2 + [(date(2024, 3, 1),)] * 2
 
@@ -90,8 +135,8 @@ def test_a_hot_month_is_written_by_many_tasks(spark, tmp_path):
     )
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         Warehouse(spark, tmp_path).commit(replace={"days": one_day}, dated_by={"days": "day"})
-    assert len(list(tmp_path.glob("days/*/stored_month=2024-01-01/*.parquet"))) >= 4
-    assert len(list(tmp_path.glob("days/*/stored_month=2024-02-01/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("days/stored_month=2024-01-01/*.parquet"))) >= 4
+    assert len(list(tmp_path.glob("days/stored_month=2024-02-01/*.parquet"))) == 1
 
 
 @pytest.mark.parametrize("max_parts", [1, 3])
@@ -104,7 +149,7 @@ def test_a_keyed_table_folds_its_parts(spark, tmp_path, max_parts):
     assert totals.read(warehouse).collect() == []
     for step in range(1, 5):
         totals.merge(warehouse, local_table(spark, [(0, 1), (step, 1)], totals.schema), notes={})
-        assert len(warehouse.folders("totals")) <= max_parts
+        assert warehouse.writes("totals") <= max_parts
         assert in_order(totals.read(warehouse)) == [
             (0, step), *[(key + 1, 1) for key in range(step)]
         ]

@@ -239,7 +239,7 @@ TABLES = {table.name: table for table in _DECLARED}
 # The tables that other tables point to.
 PARENT_TABLES = tuple(dict.fromkeys(f.parent for table in _DECLARED for f in table.foreign_keys))
 
-# The tables that reports read. Employees and suppliers only take part in loads.
+# The tables that every snapshot has. One may lack the employees and the suppliers.
 REPORTING_TABLES = tuple(name for name in TABLES if name not in ("employees", "suppliers"))
 
 # One delivery of an insert that waits to be loaded. Deliveries with one row_no are copies.
@@ -254,7 +254,12 @@ STAGED_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {name: table.schema for name, table in TABLES.items()} | {STAGED_ROWS: STAGED_SCHEMA}
+# One delivery of an insert that is sent after a load, to mend it. Repairs are numbered apart.
+STAGED_REPAIRS = "staged_repairs"
+REPAIR_SCHEMA = T.StructType([T.StructField("repair_no", T.LongType()), *STAGED_SCHEMA[2:]])
+
+SCHEMAS = {name: table.schema for name, table in TABLES.items()}
+SCHEMAS |= {STAGED_ROWS: STAGED_SCHEMA, STAGED_REPAIRS: REPAIR_SCHEMA}
 
 # The date column by which each dated table is laid out in storage.
 DATE_COLUMNS = {name: table.dated_by for name, table in TABLES.items() if table.dated_by}

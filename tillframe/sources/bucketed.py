@@ -29,7 +29,5 @@ def bucket_by_order(spark: SparkSession, source: Source, database: str, buckets:
 
 def open_bucketed(spark: SparkSession, source: Source, database: str) -> Tables:
     """The tables of ``source``, with the bucketed copies in ``database`` taking their place."""
-    tables = open_tables(spark, source)
-    return Tables(
-        lambda name: spark.table(f"{database}.{name}") if name in ORDER_TABLES else tables[name]
-    )
+    bucketed = {name: spark.table(f"{database}.{name}") for name in ORDER_TABLES}
+    return open_tables(spark, source).replacing(**bucketed)

@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.model import SCHEMAS
+from tillframe.sources.folders import Folder
 from tillframe.sources.warehouse import Warehouse
 
 
@@ -19,11 +20,17 @@ class Tables:
     """
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], shared: Mapping[str, DataFrame] | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        has_table: Callable[[str], bool],
+        shared: Mapping[str, DataFrame] | None = None,
     ):
-        self._open_table = cache(open_table)
+        self._open_table, self._has_table = cache(open_table), has_table
         self.shared = dict(shared or {})
 
+    def __contains__(self, name: str) -> bool:
+        return self._has_table(name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
@@ -33,7 +40,11 @@ class Tables:
         return self[name]
 
     def sharing(self, **results: DataFrame) -> Tables:
-        return Tables(self._open_table, self.shared | results)
+        return Tables(self._open_table, self._has_table, self.shared | results)
+
+    def replacing(self, **others: DataFrame) -> Tables:
+        """These tables with some exchanged, and so without any shared results."""
+        return Tables(lambda name: others[name] if name in others else self[name], self._has_table)
 
 
 Source = str | os.PathLike | Warehouse | Tables | Mapping[str, DataFrame]
@@ -92,4 +103,9 @@ def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Ta
         rows = source.read(name) if isinstance(source, Warehouse) else source[name]
         return require_schema(rows, name) if verify else rows
 
-    return Tables(open_table)
+    def has_table(name: str) -> bool:
+        if isinstance(source, str | os.PathLike):
+            return Folder(spark, table_path(source, name)).exists("")
+        return name in source
+
+    return Tables(open_table, has_table)

@@ -1,14 +1,17 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark commits one folder at a time, but a load must replace thirteen tables at once, and a batch
-must be stored together with the fact that it was. So every write goes to a new folder, and then
-one small file names the folders that make up each table::
+Each table is a plain Parquet folder under its own name, which any tool can read::
+
+    <root>/<table>/[stored_month=<first day>/]part-*.parquet
 
-    <root>/<table>/write_id=<id>/[stored_month=<first day>/]part-*.parquet
-    <root>/_commits/<version>.json
+Spark commits one folder at a time, but a load must replace thirteen tables at once, and a batch
+must be stored together with the fact that it was. So new files are first written under ``_staged``.
+Then one small file in ``_commits`` records the decision, and only after that are they renamed into
+place, and the files that they supersede moved to ``_retired``.
 
-Readers see only what a commit names, so a run that stops half-way changes nothing for them. Paths
-may lie on any file system that Hadoop can reach. One job at a time may write to a warehouse.
+A run that stops before the decision changes nothing. If it stops among the renames, this class
+reads the tables as decided, and the next job to write completes them. Paths may lie on any file
+system that Hadoop can reach. One job at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -20,32 +23,52 @@ import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.functions.dates import month_of
-from tillframe.session import run_together, scratch_folder
+from tillframe.operators.joins import narrowed
+from tillframe.session import NO_SUCCESS_FILE, run_together, scratch_folder
+from tillframe.sources.folders import Folder
 
-_WRITE_ID = "write_id"
-_MONTH = "stored_month"
+# A table's small files are merged whenever it has been added to this many times.
+COMPACT_EVERY = 32
+SMALL_FILE_BYTES = 32 << 20
+
+_COMMITS, _STAGED, _RETIRED = "_commits", "_staged", "_retired"
+_MONTH, _FILE = "stored_month", "stored_file"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the warehouse after this one opened it."""
 
 
+class _Change(NamedTuple):
+    """Rows that take the place of some of a table's files, or with None of the whole table."""
+
+    rows: DataFrame
+    supersedes: list[str] | None
+
+
 class Warehouse:
-    """The tables under ``root`` as they were on opening, plus this object's own commits."""
+    """The tables under ``root``. Read a table again after any job has changed it."""
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike):
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
-        self._files = self._path("_commits").getFileSystem(spark._jsc.hadoopConfiguration())
-        self._lock = threading.Lock()
-        self._own_folders: set[str] = set()
-        self._state = self._read_latest_commit()
+        self._folder = Folder(spark, self.root)
+        self._lock = threading.RLock()
+        commits = self._folder.names_in(_COMMITS, "*.json")
+        self._state = {"version": 0, "tables": {}, "notes": {}, "moves": {}}
+        if commits:
+            self._state = json.loads(self._folder.read(f"{_COMMITS}/{max(commits)}"))
+        self._opened_at = self.version
+        self._moves = dict(self._state["moves"])
+        # The tables of which this object wrote every file, and what it has retired of those.
+        self._own_tables: set[str] = set()
+        self._own_retired: list[str] = []
 
     @property
     def version(self) -> int:
@@ -64,20 +87,21 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 
-    def folders(self, name: str) -> list[str]:
-        """The plain Parquet folders that hold a table, for tools that read them directly."""
-        return [f"{self.root}/{folder}" for folder in self._table(name)["folders"]]
+    def writes(self, name: str) -> int:
+        """How often a table has been written to since it was last replaced, that time included."""
+        return self._table(name)["writes"] if name in self else 0
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(name).drop(_WRITE_ID, _MONTH)
+        return self._scan(name).drop(_MONTH, _FILE)
 
     def read_dates(self, name: str, first: date, last: date) -> DataFrame:
         """The rows of a dated table from ``first`` through ``last``; other months stay unread."""
-        dated_by = self._table(name)["dated_by"]
-        if not dated_by:
-            raise ValueError(f"{name} is not stored by date")
         months = self._scan(name).filter(F.col(_MONTH).between(first.replace(day=1), last))
-        return months.filter(F.col(dated_by).between(first, last)).drop(_WRITE_ID, _MONTH)
+        return months.filter(F.col(self._dated_by(name)).between(first, last)).drop(_MONTH, _FILE)
+
+    def read_months(self, name: str, days: DataFrame) -> DataFrame:
+        """The rows of a dated table in the months of the dates in the one column of ``days``."""
+        return self._scan_months(name, days.toDF(self._dated_by(name))).drop(_MONTH, _FILE)
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The size of each table as read back, in one job; 0 for a table that is not there."""
@@ -91,121 +115,186 @@ class Warehouse:
         self,
         *,
         replace: Mapping[str, DataFrame] | None = None,
+        remove: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         dated_by: Mapping[str, str] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace some tables, append to others and record ``notes``, all in one step.
+        """Replace some tables, remove from and append to others and record ``notes``, in one step.
 
-        ``dated_by`` names, per table, a date column by whose month the files are laid out.
+        ``remove`` gives the keys of stored rows, beginning with an integer column. Only the files
+        that hold such rows are rewritten. ``dated_by`` names, per new or replaced table, a date
+        column by whose month the files are laid out.
         """
-        append, dated_by = append or {}, dated_by or {}
-        changes = {**(replace or {}), **append}
-
-        def write(name: str) -> dict[str, Any]:
-            rows = changes[name]
-            columns = [list(column) for column in rows.dtypes]
-            table = {"columns": columns, "dated_by": dated_by.get(name), "folders": []}
-            if name in append and name in self:
-                table = self._table(name)
-                if columns != table["columns"]:
-                    raise ValueError(f"rows appended to {name} must have its columns and types")
-            folder = self._write_folder(name, rows, table["dated_by"])
-            return table | {"folders": [*table["folders"], folder]}
-
-        written = dict(zip(changes, run_together(self.spark, write, changes), strict=True))
-        with self._lock:
-            state = {
-                "version": self.version + 1,
-                "tables": self._state["tables"] | written,
-                "notes": {**self.notes, **(notes or {})},
-            }
-            self._write_commit(state)
-            self._state = state
-            self._own_folders.update(table["folders"][-1] for table in written.values())
+        changes = {name: _Change(rows, None) for name, rows in (replace or {}).items()}
+        shrinking = [name for name in remove or {} if name in self]
+        shrunk = run_together(self.spark, lambda name: self._without(name, remove[name]), shrinking)
+        changes |= {name: change for name, change in zip(shrinking, shrunk, strict=True) if change}
+        for name, rows in (append or {}).items():
+            if name in changes:
+                changes[name] = changes[name]._replace(rows=changes[name].rows.unionByName(rows))
+            else:
+                changes[name] = _Change(rows, [] if name in self else None)
+        if changes or notes:
+            self._apply(changes, dated_by or {}, notes or {})
+        for name in append or {}:
+            if self.writes(name) % COMPACT_EVERY == 0:
+                self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small pieces."""
-        rows, dated_by = self.read(name), self._table(name)["dated_by"]
-        if dated_by:
-            self.commit(replace={name: rows}, dated_by={name: dated_by})
-        else:
-            self.commit(replace={name: rows.hint("rebalance")})
+        """Merge the small files that appends have left in a table. Large ones stay as they are."""
+        sizes = self._folder.data_files(name)
+        if len(small := [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]) > 1:
+            rows = self._load(name, name, small).drop(_MONTH, _FILE)
+            merged = rows if self._table(name)["dated_by"] else rows.hint("rebalance")
+            self._apply({name: _Change(merged, small)}, {}, {})
+
+    def complete(self) -> None:
+        """Do whichever renames of the latest commit are still to be done."""
+        with self._lock:
+            for name in list(self._moves):
+                self._move_into_place(name, **self._moves[name])
+                del self._moves[name]
 
     def discard_own_superseded(self) -> None:
-        """Remove the folders that this object wrote and has since replaced.
-
-        Folders of other runs are never removed, as someone may still be reading them.
-        """
+        """Remove the retired files that this object wrote itself. Those of other runs stay."""
         with self._lock:
-            for folder in self._own_folders - self._live_folders():
-                self._files.delete(self._path(folder), True)
-                self._own_folders.remove(folder)
+            while self._own_retired:
+                self._folder.delete(self._own_retired.pop())
 
     def unused_folders(self) -> list[str]:
-        """Replaced and half-written folders, for an operator or a retention rule to expire."""
-        found = self._files.globStatus(self._path(f"*/{_WRITE_ID}=*")) or []
-        paths = [status.getPath() for status in found]
-        present = {f"{path.getParent().getName()}/{path.getName()}" for path in paths}
-        return sorted(f"{self.root}/{folder}" for folder in present - self._live_folders())
-
-    def _live_folders(self) -> set[str]:
-        return {folder for table in self._state["tables"].values() for folder in table["folders"]}
+        """Retired and half-written folders, for a retention rule to expire while no job writes."""
+        needed = {f"{_STAGED}/{move['folder']}" for move in self._moves.values()}
+        found = [f"{at}/{name}" for at in (_RETIRED, _STAGED) for name in self._folder.names_in(at)]
+        return [f"{self.root}/{folder}" for folder in found if folder not in needed]
 
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
         return self._state["tables"][name]
 
-    def _scan(self, name: str) -> DataFrame:
-        columns = [*self._table(name)["columns"], (_WRITE_ID, "string"), (_MONTH, "date")]
+    def _dated_by(self, name: str) -> str:
+        if not (column := self._table(name)["dated_by"]):
+            raise ValueError(f"{name} is not stored by date")
+        return column
+
+    def _load(self, name: str, folder: str, files: Iterable[str] = ("",)) -> DataFrame:
+        """Rows of a table from a folder, each with its month and its file within that folder."""
+        columns, base = [*self._table(name)["columns"], (_MONTH, "date")], f"{self.root}/{folder}"
         reader = self.spark.read.schema(", ".join(f"`{column}` {kind}" for column, kind in columns))
-        return reader.option("basePath", f"{self.root}/{name}").parquet(*self.folders(name))
-
-    def _write_folder(self, name: str, rows: DataFrame, dated_by: str | None) -> str:
-        folder = f"{name}/{_WRITE_ID}={uuid.uuid4().hex}"
-        writer = rows.write
-        if dated_by:
-            # Rebalancing gathers a small month into one file and splits a large one over many.
-            months = rows.withColumn(_MONTH, month_of(dated_by)).hint("rebalance", _MONTH)
-            writer = months.sortWithinPartitions(_MONTH, dated_by).write.partitionBy(_MONTH)
-        writer.parquet(f"{self.root}/{folder}")
-        return folder
-
-    def _path(self, relative: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{relative}")
-
-    def _commit_path(self, version: int):
-        return self._path(f"_commits/{version:012}.json")
-
-    def _read_latest_commit(self) -> dict[str, Any]:
-        commits = self._files.globStatus(self._path("_commits/*.json"))
-        if not commits:
-            return {"version": 0, "tables": {}, "notes": {}}
-        # Hadoop returns the matches of a pattern in order of their names.
-        stream = self._files.open(commits[len(commits) - 1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        rows = reader.option("basePath", base).parquet(*[f"{base}/{file}" for file in files])
+        depth = 2 if self._table(name)["dated_by"] else 1
+        return rows.selectExpr("*", f"substring_index(_metadata.file_path, '/', -{depth}) {_FILE}")
+
+    def _scan(self, name: str) -> DataFrame:
+        move = self._moves.get(name)
+        if not move or not self._folder.exists(staged := f"{_STAGED}/{move['folder']}"):
+            return self._load(name, name)
+        if move["supersedes"] is None:
+            return self._load(name, staged)
+        staying = self._load(name, name).filter(~F.col(_FILE).isin(move["supersedes"]))
+        return staying.union(self._load(name, staged))
+
+    def _scan_months(self, name: str, dated: DataFrame) -> DataFrame:
+        month = month_of(self._dated_by(name)).cast("string")
+        months = [first_day for (first_day,) in dated.select(month).dropna().distinct().collect()]
+        return self._scan(name).filter(F.col(_MONTH).cast("string").isin(months))
+
+    def _without(self, name: str, keys: DataFrame) -> _Change | None:
+        by_date = self._table(name)["dated_by"] in keys.columns
+        stored = self._scan_months(name, keys) if by_date else self._scan(name)
+        nearby = narrowed(stored.select(*keys.columns, _FILE), keys, keys.columns)
+        holding = nearby.join(keys, keys.columns, "left_semi").select(_FILE).distinct()
+        if not (files := [file for (file,) in holding.collect()]):
+            return None
+        rows = self._load(name, name, files).drop(_MONTH, _FILE)
+        return _Change(rows.join(keys, keys.columns, "left_anti").select(rows.columns), files)
+
+    def _apply(
+        self, changes: Mapping[str, _Change], dated_by: Mapping[str, str], notes: Mapping[str, Any]
+    ) -> None:
+        tables, moves = {}, {}
+        for name, (rows, supersedes) in changes.items():
+            columns = [list(column) for column in rows.dtypes]
+            tables[name] = {"columns": columns, "dated_by": dated_by.get(name), "writes": 1}
+            moves[name] = {"folder": f"{name}-{uuid.uuid4().hex}", "supersedes": supersedes}
+            if supersedes is not None:
+                tables[name] = self._table(name) | {"writes": self.writes(name) + 1}
+            if columns != tables[name]["columns"]:
+                raise ValueError(f"rows appended to {name} must have its columns and types")
+            if name not in self and self._folder.exists(name):
+                raise FileExistsError(f"{self.root}/{name} is in the way of a new table")
+
+        def stage(name: str) -> None:
+            rows, day = changes[name].rows, tables[name]["dated_by"]
+            writer = rows.write
+            if day:
+                # Rebalancing gathers a small month into one file and splits a large one over many.
+                months = rows.withColumn(_MONTH, month_of(day)).hint("rebalance", _MONTH)
+                writer = months.sortWithinPartitions(_MONTH, day).write.partitionBy(_MONTH)
+            staged = f"{self.root}/{_STAGED}/{moves[name]['folder']}"
+            writer.options(**NO_SUCCESS_FILE).parquet(staged)
+
+        run_together(self.spark, stage, changes)
+        with self._lock:
+            self.complete()
+            state = {
+                "version": self.version + 1,
+                "tables": self._state["tables"] | tables,
+                "notes": {**self.notes, **notes},
+                "moves": moves,
+            }
+            self._write_commit(state)
+            self._state, self._moves = state, dict(moves)
+            self.complete()
+            for name, move in moves.items():
+                if name in self._own_tables:
+                    self._own_retired.append(f"{_RETIRED}/{move['folder']}")
+                elif move["supersedes"] is None:
+                    self._own_tables.add(name)
+
+    def _move_into_place(self, name: str, folder: str, supersedes: list[str] | None) -> None:
+        """Can be repeated after a stop at any point: the staged folder is the last thing to go."""
+        files, staged, retired = self._folder, f"{_STAGED}/{folder}", f"{_RETIRED}/{folder}"
+        if not files.exists(staged):
+            return
+        if supersedes is None:
+            files.move(name, retired)
+            files.move(staged, name)
+            return
+        for file in files.data_files(staged):
+            files.move(f"{staged}/{file}", f"{name}/{file}")
+        for file in supersedes:
+            files.move(f"{name}/{file}", f"{retired}/{file}")
+        self._clear_away(staged, self.version)
+
+    def _clear_away(self, path: str, version: int) -> None:
+        """Remove what belonged to a commit of this object, and retire what another run made."""
+        if version > self._opened_at:
+            self._folder.delete(path)
+        else:
+            self._folder.move(path, f"{_RETIRED}/commit-{version}/{path}")
 
     def _write_commit(self, state: dict[str, Any]) -> None:
-        draft = self._path(f"_commits/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(state).encode()))
-        finally:
-            stream.close()
-        final = self._commit_path(state["version"])
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        version, draft = state["version"], f"{_COMMITS}/{uuid.uuid4().hex}.draft"
+        if max(self._folder.names_in(_COMMITS, "*.json"), default="") >= _commit_name(version):
             raise ConcurrentWriteError(f"{self.root} was changed by another job; run again")
+        self._folder.write(draft, json.dumps(state).encode())
+        self._folder.move(draft, f"{_COMMITS}/{_commit_name(version)}")
+        # The commit before this one stays, as a reader may just have listed it.
+        self._clear_away(f"{_COMMITS}/{_commit_name(version - 2)}", version - 2)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012}.json"
 
 
 Target = str | os.PathLike | Warehouse | None
 
 
 def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
-    """The warehouse at ``target``. Without one, a new one in scratch space for a trial run."""
-    if isinstance(target, Warehouse):
-        return target
-    return Warehouse(spark, scratch_folder(spark, "warehouse") if target is None else target)
+    """The warehouse at ``target``, ready for writing. Without one, a new one in scratch space."""
+    if not isinstance(target, Warehouse):
+        target = Warehouse(spark, scratch_folder(spark, "warehouse") if target is None else target)
+    target.complete()
+    return target
