@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import ODD_TEXTS
 from tests.by_hand import UNREADABLE, read_value
 from tests.compare import settings, tuples
-from tillframe.functions.money import line_revenue, ratio, revenue_sum
+from tillframe.functions.money import line_revenue, prorated, ratio, revenue_sum
 from tillframe.functions.rules import converted
 from tillframe.functions.text import city_key, cleaned
 from tillframe.model import TABLES
@@ -92,3 +92,16 @@ def test_cleaning_composes_lowers_and_folds_white_space(spark):
     assert tuples(names.select(cleaned("name"), city_key("name"))) == [
         ("josé ñ x", "josé \t\r\n ñ x")
     ]
+
+
+def test_prorating_is_exact_where_the_product_has_over_forty_digits(spark):
+    rng = random.Random(0)
+    sums = [[rng.randrange(10 ** (n - 1), 10**n) for _ in range(3)] for n in range(1, 23)]
+    cases = [[Decimal(n).scaleb(-6) for n in case] for case in [*sums, (6, 5, 3), (0, 1, 1)]]
+    schema = "a decimal(38,6), b decimal(38,6), c decimal(38,6)"
+    table = local_table(spark, [*cases, [Decimal(1), Decimal(1), Decimal(0)]], schema)
+    *found, (undefined,) = tuples(table.select(prorated("a", "b", "c")))
+    for (a, b, c), (result,) in zip(cases, found, strict=True):
+        whole, left = divmod(Fraction(a) * Fraction(b) / Fraction(c) * 10**6, 1)
+        assert Fraction(result) * 10**7 == 10 * whole + 5 * bool(left)
+    assert undefined is None

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Holds any sum of line revenues without loss: cents times hundredths of a percent need six places.
 EXACT = "decimal(38,6)"
 
+# One place more, and narrow enough that Spark keeps that place in sums and differences.
+FINER = "decimal(30,7)"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -78,6 +81,29 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -
     return rounded(cut_off / shift, places)
 
 
+def prorated(amount: Column | str, part: Column | str, whole: Column | str) -> Column:
+    """``amount`` times ``part`` over ``whole``, none of them negative; null if ``whole`` is 0.
+
+    The product of two large sums has more digits than any decimal, so this is a long division in
+    two steps. It is cut off after six places, and a seventh is 5 if anything was cut. The result
+    therefore rounds as the exact one does, even after exact amounts are added or taken off.
+    """
+
+    def millionths(value: Column | str) -> Column:
+        return rounded(_column(value).cast(EXACT) * 10**6, places=0)
+
+    def divide(top: Column, bottom: Column) -> tuple[Column, Column]:
+        left = F.try_mod(top, bottom)
+        return rounded(F.try_divide(top - left, bottom), places=0), left
+
+    billion, factor, divisor = F.lit(10**9), millionths(part), millionths(whole)
+    high, low = divide(millionths(amount), billion)
+    upper, carried = divide(high * factor, divisor)
+    lower, left = divide(carried * billion + low * factor, divisor)
+    tenths = (upper * billion + lower) * 10 + F.when(left > 0, 5).otherwise(0)
+    return (tenths.cast("decimal(30,0)") * F.expr("0.0000001")).cast(FINER)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if ``whole`` is 0 or null."""
     return ratio(_column(part) * 100, whole)

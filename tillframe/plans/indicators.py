@@ -17,7 +17,6 @@ from tillframe.functions.money import (
     or_zero,
     percent,
     ratio,
-    revenue_sum,
     rounded,
     sums,
 )
@@ -34,7 +33,6 @@ from tillframe.plans.sales import (
     purchases,
     sales,
     sales_by,
-    sold_lines,
     sum_in_year,
 )
 from tillframe.sources.tables import Source, open_tables
@@ -243,8 +241,7 @@ def high_margin_low_volume(
     its own row, even where two look alike.
     """
     tables = open_tables(spark, source)
-    lines = sold_lines(tables) if completed_only else tables.order_lines
-    volumes = product_volumes(catalogue(tables), lines, revenue_sum().alias("revenue"))
+    volumes = product_volumes(tables, catalogue(tables), completed_only)
     shown = volumes.select("product", "category", "margin_pct", "units_sold", *amounts("revenue"))
     return (
         promotion_candidates(shown)

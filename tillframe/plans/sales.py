@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.dates import calendar_days, in_years
 from tillframe.functions.money import catalogue_margin_pct, or_zero, revenue_sum, sums
-from tillframe.operators.joins import lookup
+from tillframe.functions.text import city_key
+from tillframe.operators.joins import lookup, narrowed
 from tillframe.operators.quantiles import medians
 from tillframe.operators.running import first_rows
 from tillframe.session import materialize
@@ -37,8 +38,17 @@ def today(tables: Tables) -> Column:
 
 def known_today(tables: Tables) -> Column:
     """The latest order date as a literal, looked up now, for work that spans several Spark jobs."""
-    (latest,) = tables.customer_orders.agg(F.max("order_date").cast("string")).first()
-    return F.lit(latest).cast("date")
+    return _known_date(tables, F.max("order_date"))
+
+
+def known_first_day(tables: Tables) -> Column:
+    """The earliest order date as a literal, looked up now."""
+    return _known_date(tables, F.min("order_date"))
+
+
+def _known_date(tables: Tables, aggregate: Column) -> Column:
+    (day,) = tables.customer_orders.agg(aggregate.cast("string")).first()
+    return F.lit(day).cast("date")
 
 
 def completed(orders: DataFrame) -> DataFrame:
@@ -79,6 +89,12 @@ def sold_lines(
     return lookup(tables.order_lines, parents, "order_id", spread_by="line_id")
 
 
+def with_new_lines(tables: Tables, lines: DataFrame) -> Tables:
+    """The tables with a batch of ``lines``, and of the orders only as many as that batch needs."""
+    orders = narrowed(purchases(tables), lines, "order_id")
+    return tables.replacing(order_lines=lines, customer_orders=orders)
+
+
 def with_category_ids(tables: Tables, lines: DataFrame) -> DataFrame:
     """Order lines with the ``category_id`` of their product."""
     products = tables.products.select("product_id", "category_id")
@@ -96,13 +112,29 @@ def line_totals() -> list[Column]:
 
 def product_years(tables: Tables, *years: int) -> DataFrame:
     """The line totals of each product and ``order_year`` with sales: in the given years, or all."""
-    if "product_years" in tables.shared:
-        totals = tables.shared["product_years"]
-        return totals.filter(F.col("order_year").isin(*years)) if years else totals
+    if "product_demand" in tables.shared:
+        totals, year = tables.shared["product_demand"], F.col("order_year")
+        return totals.filter(year.isin(*years) if years else year.isNotNull())
     lines = sold_lines(tables, order_year(), where=in_years("order_date", years) if years else None)
     return lines.groupBy("product_id", "order_year").agg(*line_totals())
 
 
+def product_demand(tables: Tables) -> DataFrame:
+    """Like :func:`product_years` for all years, and with the unsold lines under a null year."""
+    years = purchases(tables).select("order_id", order_year())
+    lines = lookup(tables.order_lines, years, "order_id", "left", spread_by="line_id")
+    return lines.groupBy("product_id", "order_year").agg(*line_totals())
+
+
+def product_totals(tables: Tables, completed_only: bool) -> DataFrame:
+    """The ``units`` and ``revenue`` of each product in all order lines, or in the sold ones."""
+    if "product_demand" in tables.shared:
+        totals = product_years(tables) if completed_only else tables.shared["product_demand"]
+        return totals.groupBy("product_id").agg(*sums("units", "revenue"))
+    lines = sold_lines(tables) if completed_only else tables.order_lines
+    return lines.groupBy("product_id").agg(*line_totals()).drop("lines")
+
+
 def order_year() -> Column:
     return F.year("order_date").alias("order_year")
 
@@ -119,9 +151,9 @@ def catalogue(tables: Tables) -> DataFrame:
     return lookup(products, categories, "category_id", spread_by="product_id")
 
 
-def product_volumes(products: DataFrame, lines: DataFrame, *more_sums: Column) -> DataFrame:
-    """Every product with its catalogue ``margin_pct`` and its ``units_sold`` in ``lines``."""
-    sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"), *more_sums)
+def product_volumes(tables: Tables, products: DataFrame, completed_only: bool = False) -> DataFrame:
+    """The products with their catalogue ``margin_pct``, ``units_sold`` and ``revenue``."""
+    sold = product_totals(tables, completed_only).withColumnRenamed("units", "units_sold")
     return products.join(sold, "product_id", "left").withColumns(
         {"margin_pct": catalogue_margin_pct(), "units_sold": or_zero("units_sold")}
     )
@@ -186,6 +218,13 @@ def daily_store_revenue(tables: Tables, first: Column, last: Column) -> DataFram
     )
 
 
+def resident_spend(tables: Tables, sold: DataFrame) -> DataFrame:
+    """The ``revenue`` of these sales per day, store and ``home`` city of the customer."""
+    homes = tables.customers.select("customer_id", city_key("city").alias("home"))
+    placed = lookup(sold, homes, "customer_id", spread_by="order_id", keys_from=purchases(tables))
+    return placed.groupBy("order_date", "store_id", "home").agg(*sums("revenue"))
+
+
 def contact_counts(contacts: DataFrame) -> DataFrame:
     """Per campaign with contacts: how many it ``reached`` and how many ``responded``."""
     return contacts.groupBy("campaign_id").agg(

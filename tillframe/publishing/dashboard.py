@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillframe.loading.loads import is_loaded, load_with_quarantine
 from tillframe.plans import indicators
-from tillframe.plans.sales import product_years, sales
+from tillframe.plans.sales import BASE_YEAR, TARGET_YEAR, product_demand, sales
 from tillframe.session import local_table, materialize, run_together
-from tillframe.sources.tables import Source, open_tables
+from tillframe.sources.tables import Source, Tables, open_tables
 from tillframe.sources.warehouse import Target, open_warehouse
 
 # The dashboard's two tabs, overall performance and growth, with their indicators in order.
@@ -63,11 +63,13 @@ def publish_indicators(
     source: Source,
     target: Target = None,
     names: Sequence[str] = STARTER_INDICATORS,
+    years: Sequence[int] = (BASE_YEAR, TARGET_YEAR),
 ) -> DataFrame:
     """Publish those of the named indicators that the target does not have yet.
 
     Each is committed as soon as it is complete, so a run that failed or was stopped is finished by
-    running it again. Returns, per indicator, whether it was created or reused, and its size.
+    running it again. ``years`` are the two that category growth compares. Returns, per indicator,
+    whether it was created or reused, and its size.
     """
     names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in INDICATORS]:
@@ -75,7 +77,7 @@ def publish_indicators(
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, target)
 
     def publish(name: str) -> None:
-        warehouse.commit(replace={name: INDICATORS[name](spark, tables)})
+        warehouse.commit(replace={name: _indicator(spark, tables, name, years)})
 
     missing = [name for name in names if name not in warehouse]
     run_together(spark, publish, missing)
@@ -90,20 +92,25 @@ def publish_indicators(
     return local_table(spark, actions, "indicator string, action string, row_count bigint")
 
 
-def refresh_dashboard(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    years: Sequence[int] = (BASE_YEAR, TARGET_YEAR),
+) -> DataFrame:
     """Recompute all fourteen indicators and replace the published ones; return the list with sizes.
 
-    They are replaced in one commit, so a reader never sees figures of two snapshots side by side.
-    Nine of them start from two shared totals of the order lines, per sale and per product.
+    They are replaced in one commit, once all are computed.
+    The order lines are read for two shared totals only, per sale and per product.
     """
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, target)
-    totals = {"sales": sales(tables), "product_years": product_years(tables)}
+    totals = {"sales": sales(tables), "product_demand": product_demand(tables)}
     stored = run_together(spark, lambda name: (name, materialize(totals[name], name)), totals)
     tables = tables.sharing(**dict(stored))
     names = list(INDICATORS)
-    results = run_together(spark, lambda name: (name, INDICATORS[name](spark, tables)), names)
+    results = run_together(spark, lambda name: _indicator(spark, tables, name, years), names)
     warehouse.commit(
-        replace=dict(results) | {INDICATOR_LIST: _listing(spark, names)},
+        replace=dict(zip(names, results, strict=True)) | {INDICATOR_LIST: _listing(spark, names)},
         notes={INDICATOR_LIST: names},
     )
     counts = warehouse.row_counts(names)
@@ -125,6 +132,11 @@ def load_to_dashboard(spark: SparkSession, source: Source, target: Target = None
     return warehouse.read("category_growth").orderBy(F.desc_nulls_last("growth_pct"), "category")
 
 
+def _indicator(spark: SparkSession, tables: Tables, name: str, years: Sequence[int]) -> DataFrame:
+    report = INDICATORS[name]
+    return report(spark, tables, *(years if report is indicators.category_growth else ()))
+
+
 def _listing(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     placed = [(report.__name__, tab) for tab, reports in TABS.items() for report in reports]
     rows = [
