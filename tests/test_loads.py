@@ -27,6 +27,10 @@ def assert_holds(warehouse, database):
         assert in_order(warehouse.read(name)) == database.rows(name), name
 
 
+def sent(spark, *staged):
+    return {"staged_rows": local_table(spark, staged, STAGED_SCHEMA).coalesce(2)}
+
+
 def test_verdicts_on_the_generated_inserts(spark, medium_data):
     verdicts = screen(open_tables(spark, medium_data).staged_rows).verdicts
     assert_matches_sql(verdicts, medium_data, statement("load_with_quarantine"))
@@ -42,9 +46,11 @@ def test_load_stores_accepted_rows_and_quarantines_the_rest(
     assert in_order(loads.load_with_quarantine(spark, awkward_data, tmp_path)) == expected
     warehouse = Warehouse(spark, tmp_path)
     assert_holds(warehouse, database)
-    sent = {row[0]: row for row in staged}
+    by_number = {row[0]: row for row in staged}
     assert in_order(warehouse.read(QUARANTINE)) == [
-        (*sent[row_no], verdict) for row_no, _, _, verdict in expected if verdict != "accepted"
+        (*by_number[row_no], verdict, assigned_id, verdict, False)
+        for row_no, _, assigned_id, verdict in expected
+        if verdict != "accepted"
     ]
     counts = Counter(
         (name if name in TABLES else "unknown", verdict) for _, name, _, verdict in expected
@@ -177,7 +183,7 @@ def test_a_stopped_backlog_of_orders_ends_as_one_plain_table(spark, small_data,
     with stopping(lambda state: state["version"] == 2):
         upserts.upsert_staged_orders(spark, small_data, tmp_path)
     upserts.upsert_staged_orders(spark, small_data, tmp_path)
-    stored = spark.read.parquet(*Warehouse(spark, tmp_path).folders(upserts.CURRENT_ORDERS.name))
+    stored = spark.read.parquet(f"{tmp_path}/{upserts.CURRENT_ORDERS.name}")
     assert_matches_sql(stored, small_data, statement("upsert_staged_orders"))
 
 
@@ -191,10 +197,41 @@ def test_neither_an_older_nor_an_unsound_insert_replaces_an_order(spark, tmp_pat
     }
     for name in ("first", "late", "bad", "bad"):
         staged = local_table(spark, batches[name], STAGED_SCHEMA)
-        upserts.upsert_orders(Warehouse(spark, tmp_path), staged, name)
+        upserts.upsert_orders(Warehouse(spark, tmp_path), staged)
     warehouse = Warehouse(spark, tmp_path)
     assert tuples(upserts.CURRENT_ORDERS.read(warehouse)) == [
         (7, 1, 1, 1, date(2024, 1, 1), "completed", "store", 5)
     ]
     set_aside = warehouse.read(upserts.ORDERS_SET_ASIDE).select("row_no", "reason")
     assert in_order(set_aside) == [(6, "domain"), (7, "keyless")]
+
+
+def test_a_second_run_upserts_what_a_year_has_gained_and_a_third_writes_nothing(spark, tmp_path):
+    first = [insert(1, "customer_orders", order_id=7), insert(2, "customer_orders")]
+    later = [insert(3 + n, "customer_orders", order_id=7 + n, status="completed") for n in range(2)]
+    upserts.upsert_staged_orders(spark, sent(spark, *first), tmp_path)
+    current = upserts.upsert_staged_orders(spark, sent(spark, *first, *later), tmp_path)
+    assert in_order(current.select("order_id", "status")) == [(7, "completed"), (8, "completed")]
+    assert Warehouse(spark, tmp_path).read(upserts.ORDERS_SET_ASIDE).count() == 1
+
+    before = files_under(tmp_path)
+    upserts.upsert_staged_orders(spark, sent(spark, *first, *later), tmp_path)
+    assert files_under(tmp_path) == before
+
+
+def test_late_inserts_become_a_batch_and_a_used_number_takes_none(spark, tmp_path, as_if_large):
+    first, late = insert(1, "stores", name="First"), insert(2, "stores", name="Late")
+    loads.append_staged_rows(spark, sent(spark, first), tmp_path, cut_at=[])
+    log = loads.append_staged_rows(spark, sent(spark, first, late), tmp_path, cut_at=[])
+    assert in_order(log.filter("rows_offered > 0")) == [
+        (1, "stores", 1, 1, 1, 1),
+        (2, "stores", 1, 1, 2, 2),
+    ]
+    stores = spark.read.parquet(f"{tmp_path}/stores").select("store_id", "name")
+    assert in_order(stores) == [(1, "First"), (2, "Late")]
+
+    before = files_under(tmp_path)
+    loads.append_batch(spark, sent(spark, late), tmp_path, 2)
+    with pytest.raises(loads.BatchConflictError):
+        loads.append_batch(spark, sent(spark, insert(2, "stores", name="Other")), tmp_path, 2)
+    assert files_under(tmp_path) == before

@@ -113,15 +113,18 @@ def with_cell_values(cells: DataFrame) -> DataFrame:
     That is its ``column_name``, whether it is ``given``, its ``raw_value``, and its
     ``stored_value`` as plain text, which is null if the value is null or unreadable.
     """
-    by_type = " ".join(
-        f"WHEN '{t.simpleString()}' THEN string({_converted('raw_value', t)})" for t in _TYPES
-    )
     return cells.selectExpr(
         "*",
         "rule.name AS column_name",
         f"{_is_given('rule.name')} AS given",
         f"{_raw_value('rule.name')} AS raw_value",
-    ).selectExpr("*", f"IF(given, CASE rule.type {by_type} END, rule.default) AS stored_value")
+    ).selectExpr("*", f"{_stored_text('given', 'raw_value')} AS stored_value")
+
+
+def stored_values() -> Column:
+    """The stored values of a well-formed row, as plain text in declared order."""
+    text = _stored_text(_is_given("rule.name"), _raw_value("rule.name"))
+    return F.call_function("transform", column_rules(), F.expr(f"rule -> {text}"))
 
 
 # The pieces below are SQL text: seventy columns' worth of Column calls would take seconds to build.
@@ -135,6 +138,13 @@ def _raw_value(column_name: str) -> str:
     return f"get(column_values, int(array_position(column_names, {column_name})) - 1)"
 
 
+def _stored_text(given: str, raw_value: str) -> str:
+    by_type = " ".join(
+        f"WHEN '{t.simpleString()}' THEN string({_converted(raw_value, t)})" for t in _TYPES
+    )
+    return f"IF({given}, CASE rule.type {by_type} END, rule.default)"
+
+
 def _converted(text: str, data_type: T.DataType) -> str:
     bare = f"trim({text})"
     if isinstance(data_type, T.StringType):

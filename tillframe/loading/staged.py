@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions import rules
+from tillframe.functions.dates import utc_date
 from tillframe.functions.rules import CELL_FAULTS, ROW_FAULTS
 from tillframe.model import STAGED_SCHEMA, TABLES, Field, Table
-from tillframe.operators.running import over_earlier_rows
+from tillframe.session import materialize
 
 # Stands for the target table of rows that name none of the thirteen.
 UNKNOWN_TABLE = "unknown"
@@ -105,12 +110,48 @@ def with_assigned_ids(inserts: DataFrame, last_ids: Mapping[str, int] | None = N
 
     ``last_ids`` holds the highest number that each table has handed out before. As with a database
     sequence, a row uses up its number even if it is refused, and given keys use up none.
+    The result is stored, and only the inserts that wait for a key are sorted.
     """
-    earlier = {"assigned_id": ("sum", F.col("omits_key").cast("int"))}
-    counted = over_earlier_rows(inserts, ["row_no"], earlier, group=["table_name"])
-    starts = [F.when(F.col("table_name") == name, last) for name, last in (last_ids or {}).items()]
-    number = F.coalesce(*starts, F.lit(0)) + F.col("assigned_id") + 1
-    return counted.withColumn("assigned_id", F.when(F.col("omits_key"), number))
+    waiting = inserts.filter("omits_key").orderBy("table_name", "row_no")
+    waiting = waiting.withColumn("place", F.monotonically_increasing_id())
+    stored = materialize(waiting.unionByName(inserts.filter("NOT omits_key"), True), "inserts")
+
+    # A place is the number of a partition, and in its lowest 33 bits that of the row within it.
+    partition, row = F.shiftright("place", 33).cast("int"), F.col("place") % (1 << 33)
+    counts = stored.filter("omits_key").groupBy(partition, "table_name").count().collect()
+    per_partition, per_table = [0] * max((at + 1 for at, _, _ in counts), default=0), Counter()
+    for at, name, count in counts:
+        per_partition[at] += count
+        per_table[name] += count
+    before = list(accumulate(per_partition, initial=0))
+    shifts, ahead = {}, 0
+    for name in sorted(per_table):
+        shifts[name] = (last_ids or {}).get(name, 0) + 1 - ahead
+        ahead += per_table[name]
+    position = F.from_json(F.lit(json.dumps(before)), "array<long>")[partition] + row
+    shift = F.from_json(F.lit(json.dumps(shifts)), "map<string, long>")[F.col("table_name")]
+    return stored.withColumn("assigned_id", position + shift).drop("place")
+
+
+def with_keys_given(staged: DataFrame) -> DataFrame:
+    """Staged rows in which any ``assigned_id`` is written out, as if it had been sent."""
+    entries = {
+        "column_names": rules.column_rules()[0]["name"],
+        "column_values": F.col("assigned_id").cast("string"),
+    }
+    for name, entry in entries.items():
+        longer = F.when(F.isnotnull("assigned_id"), F.array_append(name, entry))
+        staged = staged.withColumn(name, F.coalesce(longer, name))
+    return staged
+
+
+def yearly_batches(staged: DataFrame) -> list[DataFrame]:
+    """The rows of each UTC year of sending, earliest first."""
+    batches = []
+    for (year,) in sorted(staged.select(F.year(utc_date("sent_at"))).distinct().collect()):
+        first, last = (end.replace(year=year, tzinfo=UTC) for end in (datetime.min, datetime.max))
+        batches.append(staged.filter(F.col("sent_at").between(first, last)))
+    return batches
 
 
 def typed_values(table: Table) -> list[Column]:
