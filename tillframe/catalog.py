@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillframe.loading import checks, loads, table_audit, upserts
+from tillframe.loading import checks, history, loads, replay, table_audit, upserts
 from tillframe.models import (
     clusters,
     discounts,
@@ -55,6 +55,8 @@ REPORTS = by_name(
     stores.top_products_per_store,
     stores.stock_cover,
     stores.expansion_cities,
+    stores.employee_sales,
+    stores.store_opening_effect,
     products.product_sales_summary,
     products.product_abc_classes,
     products.supplier_scorecard,
@@ -83,6 +85,7 @@ REPORTS = by_name(
     recommendations.product_recommendations,
     discounts.discount_response,
     store_potential.new_store_potential,
+    store_potential.store_potential_backtest,
     checks.conform_types,
     checks.apply_defaults,
     checks.assign_ids,
@@ -104,9 +107,12 @@ REPORTS = by_name(
 JOBS = by_name(
     loads.load_with_quarantine,
     loads.load_all_or_nothing,
+    loads.load_seed_scripts,
     loads.append_batch,
     loads.append_staged_rows,
+    replay.replay_quarantine,
     upserts.upsert_staged_orders,
+    history.change_history,
     snapshots.rebuild_table_set,
     dashboard.load_to_dashboard,
     dashboard.publish_indicators,
