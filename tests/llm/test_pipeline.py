@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.compare import tuples
 from tests.llm.samples import SYLLABLES, awkward_documents, prose, with_clashes, words_of
 from tillframe.llm import jobs
-from tillframe.session import local_table, materialize
+from tillframe.session import local_table, materialize, run_together
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -17,6 +17,20 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>",
 }
 
+JOBS = [
+    corpus_pipeline.run,
+    jobs.quality_verdicts,
+    jobs.language_model_scores,
+    jobs.mixture_rates,
+    jobs.near_duplicate_groups,
+    jobs.packing_plan,
+    jobs.main_texts,
+    jobs.identified_languages,
+    jobs.document_shards,
+    jobs.archive_round_trip,
+    jobs.nearest_embeddings,
+]
+
 
 def write_folder(spark, folder, **tables):
     for name, schema in SCHEMAS.items():
@@ -25,11 +39,6 @@ def write_folder(spark, folder, **tables):
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def empty_corpus(spark, tmp_path_factory):
-    return write_folder(spark, tmp_path_factory.mktemp("empty-corpus"))
-
-
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     languages = list(SYLLABLES) * 200
     clean = [(at, prose(f"clean {at}", 150, lang), lang) for at, lang in enumerate(languages, 1000)]
@@ -69,21 +78,6 @@ def test_generated_documents_end_as_whole_sequences(spark, small_data):
     assert (pieces.ids.map(len) == 4 * pieces.length).all()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        corpus_pipeline.run,
-        jobs.quality_verdicts,
-        jobs.language_model_scores,
-        jobs.mixture_rates,
-        jobs.near_duplicate_groups,
-        jobs.packing_plan,
-        jobs.main_texts,
-        jobs.identified_languages,
-        jobs.document_shards,
-        jobs.archive_round_trip,
-        jobs.nearest_embeddings,
-    ],
-)
-def test_empty_tables_give_empty_results(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    folder = write_folder(spark, tmp_path)
+    assert run_together(spark, lambda job: job(spark, folder).collect(), JOBS) == [[]] * len(JOBS)

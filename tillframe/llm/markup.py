@@ -32,8 +32,10 @@ _FURNITURE = set(
     " menu modal nav navbar navigation newsletter notice pagination popup promo related share"
     " sidebar social sponsor sponsored subscribe".split()
 )
-# Words by which a class such as "has-sidebar" describes the layout instead.
-_LAYOUT_WORDS = {"has", "no", "with", "without"}
+# Those of them that also turn up in the names of elements around a whole article.
+_WRAPPERS = {"comments", "footer", "header", "menu", "nav", "sidebar"}
+# Words by which a class such as "has-sidebar" or "tag-social" only describes its element.
+_DESCRIPTIVE = {"category", "has", "no", "tag", "with", "without"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # How firmly the markup declares a place to be the page's main content.
@@ -74,11 +76,15 @@ def page_lines(html: bytes) -> list[Line]:
     reader.feed(html.decode("utf-8-sig", errors="replace"))
     reader.close()
     reader.end_line()
-    content = max((at.content for _, at, _ in reader.lines if not at.marks), default=UNDECLARED)
+    places = [at for _, at, _ in reader.lines]
+    # Marks around the article's own title, such as "content-sidebar-wrap", mean nothing.
+    titles = (at.marks for at in places if at.content == ARTICLE and at.block == "h1")
+    idle = min(titles, key=len, default=frozenset()) & _WRAPPERS
+    content = max((at.content for at in places if at.marks <= idle), default=UNDECLARED)
     return [
         Line(
             text,
-            bool(at.marks) or at.content < content or (only_links and at.content != ARTICLE),
+            bool(at.marks - idle) or at.content < content or (only_links and at.content != ARTICLE),
             at.prose_in,
             at.content == ARTICLE,
         )
@@ -168,7 +174,7 @@ def _marks(tag: str, attributes: dict[str, str]) -> set[str]:
     for attribute in attributes.keys() & {"class", "id", "role"}:
         for name in attributes[attribute].split():
             parts = set(map(str.lower, _NAME_WORDS.findall(name)))
-            if not parts & _LAYOUT_WORDS:
+            if not parts & _DESCRIPTIVE:
                 words |= parts
     return words & _FURNITURE
 

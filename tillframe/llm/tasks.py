@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillframe.llm.arrays import from_binary, runs
 from tillframe.session import scratch_folder
+from tillframe.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,30 +24,24 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "tillframe-tasks.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors. Only the first call does anything."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has shipped.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-
-    # Executors that join later need the file too, so it is made outside any scratch scope.
-    address = f"{Context().run(scratch_folder, spark, 'code')}/{_ARCHIVE}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(address)
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(address)
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _shipping:
+        # A library that is no folder was imported from an archive, which spark-submit has shipped.
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        # Executors that join later need the file too, so it is made outside any scratch scope.
+        folder = Context().run(scratch_folder, spark, "code")
+        Folder(spark, folder).write(_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder}/{_ARCHIVE}")
 
 
 def utf8(text: Column | str = "text") -> Column:
