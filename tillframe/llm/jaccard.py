@@ -102,11 +102,9 @@ def _grouped_rows(docs: DataFrame, width: int, min_percent: int, all_links: bool
 
     corpus = distinct_sets(docs, width)
     visits = materialize(map_shared_shingles(corpus, visit, _VISIT), "visits")
-    if all_links:
-        links = _links(_tiles(visits.withColumn("settled", F.lit(False))), min_percent)
-        roots = _roots(links)
-    else:
-        links, roots = _spanning_links(visits, min_percent)
+    visits = visits.withColumn("settled", F.lit(False))
+    links = _links(_tiles(visits), min_percent) if all_links else _spanning(visits, min_percent)
+    roots = connected_components(links, "set_id", "relative").withColumnRenamed("node", "set_id")
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     linked = (
         corpus.sets.join(partners, "set_id", "left")
@@ -129,14 +127,11 @@ def _grouped_rows(docs: DataFrame, width: int, min_percent: int, all_links: bool
     )
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    return connected_components(links, "set_id", "relative").withColumnRenamed("node", "set_id")
-
-
 def _links(tiles: DataFrame, min_percent: int) -> DataFrame:
     """For each tile and set with a link there: its lowest ``relative`` and its ``partners``.
 
     A row of ``tiles`` is a visit in its own ``block``, on the way to meet the ``other`` one.
+    A set ``settles`` if the tile connects it to a ``settled`` one.
     """
 
     def join(tile: pa.Table) -> pa.Table:
@@ -144,8 +139,8 @@ def _links(tiles: DataFrame, min_percent: int) -> DataFrame:
 
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     grouped = tiles.withColumns(corners).groupBy("home", *corners)
-    found = grouped.applyInArrow(join, "set_id long, relative long, partners long")
-    return materialize(found, "links")
+    schema = "home long, set_id long, relative long, partners long, settles boolean"
+    return materialize(grouped.applyInArrow(join, schema), "links")
 
 
 def _blocks_for(visitors: Column) -> Column:
@@ -174,35 +169,28 @@ def _tiles(visits: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_links(visits: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
-    """Enough links to connect all that any links would, and the roots of those components.
+def _spanning(visits: DataFrame, min_percent: int) -> DataFrame:
+    """Enough links to connect all that any links would.
 
-    First each block meets only itself and its home's most typical set. That settles a crowd of
-    near copies into one component. Then only the visitors outside it meet the other blocks.
+    First each block meets only itself and its home's hub, the most typical set. That settles a
+    crowd of near copies around the hub. Then only the visitors left over meet the other blocks.
     """
     hub = F.max(F.struct(F.col("prefix") / F.col("size"), "set_id"))["set_id"]
     homes = visits.groupBy("home").agg(_blocks_for(F.lit(True)).alias("blocks"), hub.alias("hub"))
     crowded = materialize(homes.filter("blocks > 1"), "crowded-homes")
     sized = lookup(visits, crowded, "home", "left", spread_by="set_id").fillna({"blocks": 1})
-    everywhere = F.when(F.col("set_id") == F.col("hub"), F.expr("sequence(0, blocks - 1)"))
+    sized = sized.withColumn("settled", F.col("set_id").eqNullSafe(F.col("hub")))
+    everywhere = F.when(F.col("settled"), F.expr("sequence(0, blocks - 1)"))
     blocks = everywhere.otherwise(F.array(F.pmod(F.xxhash64("set_id"), "blocks")))
     own_tiles = sized.select(*visits.columns, F.explode(blocks).alias("block"))
     links = _links(own_tiles.withColumn("other", F.col("block")), min_percent)
-    roots = _roots(links)
     if crowded.isEmpty():
-        return links, roots
+        return links
 
-    crowd = sized.filter("blocks > 1").join(roots, "set_id", "left")
-    crowd = crowd.select(*visits.columns, F.coalesce("root", "set_id").alias("root"))
-    components = crowd.groupBy("home", "root").count()
-    largest = components.groupBy("home").agg(F.max(F.struct("count", "root")).alias("largest"))
-    crowd = lookup(crowd, materialize(largest, "largest-components"), "home", spread_by="set_id")
-    crowd = crowd.select(*visits.columns, (F.col("root") == F.col("largest.root")).alias("settled"))
-    further = _links(_tiles(crowd), min_percent)
-    if further.isEmpty():
-        return links, roots
-    edges = roots.toDF("set_id", "relative").union(further.drop("partners"))
-    return links.union(further), _roots(edges)
+    settling = links.filter("settles").select("home", "set_id", "settles")
+    crowd = sized.filter("blocks > 1").join(settling, ["home", "set_id"], "left")
+    crowd = crowd.withColumn("settled", F.coalesce("settles", "settled")).select(visits.columns)
+    return links.union(_links(_tiles(crowd), min_percent))
 
 
 def _visits(shared: SharedShingles, sets: pa.Table, min_percent: int) -> pa.Table:
@@ -267,7 +255,7 @@ def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
         if (relative[linked] != relative[probe]).any():
             joined = np.unique(np.append(relative[linked], relative[probe]))
             relative[np.isin(relative, joined)] = joined[0]
-    found = partners > 0
-    return pa.table(
-        {"set_id": set_ids[found], "relative": relative[found], "partners": partners[found]}
-    )
+    settled = tile["settled"].to_numpy()
+    settles = np.isin(relative, relative[settled]) & ~settled
+    found = {"set_id": set_ids, "relative": relative, "partners": partners, "settles": settles}
+    return pa.table({"home": tile["home"], **found}).filter(partners > 0)
