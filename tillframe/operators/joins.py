@@ -123,6 +123,8 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     fraction = min(max(PROBE_FRACTION, PROBE_BYTES / max(_estimated_bytes(keys), 1)), 1.0)
     sightings = keys.sample(fraction, seed=0).groupBy("key").count()
+    if fraction > PROBE_FRACTION:
+        sightings = sightings.coalesce(1)  # The sample is no larger than PROBE_BYTES.
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = sightings.filter(F.col("count") >= MIN_SIGHTINGS).select("key", share.alias("share"))
     hot = hot.filter(F.col("share") >= max(0.5 / partitions, 1 / MAX_HOT_KEYS)).collect()
