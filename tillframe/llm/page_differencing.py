@@ -36,8 +36,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillframe.llm.markup import Line, host_of, page_lines, path_of
+from tillframe.llm.rows import shuffle_partitions
 from tillframe.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, utf8
-from tillframe.operators.running import SLICE, slice_rows
 
 # A neighbour that has more than this share of a page's text may be a copy of its article.
 COPY_SHARE = 0.9
@@ -74,8 +74,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     parts = host_of("url"), path_of("url"), F.col("page_id").cast("string")
     address = F.make_valid_utf8(F.concat_ws(_SEPARATOR, *parts)).alias("address")
-    ends = slice_rows(pages.select(address), ["address"]).groupBy(SLICE)
-    ends = sorted(map(tuple, ends.agg(F.min("address"), F.max("address")).drop(SLICE).collect()))
+    ends = _slice_ends(pages.select(address))
     parsed_schema, result_schema = (
         to_arrow_schema(StructType.fromDDL(schema)) for schema in (_PARSED, _EXTRACTED)
     )
@@ -134,6 +133,16 @@ def _subsequence_lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return row
 
 
+def _slice_ends(addresses: DataFrame) -> list[tuple[str, str]]:
+    """The first and last address of each slice.
+
+    The number of slices is given, or Spark would fit it to the addresses and not to the pages.
+    """
+    sliced = addresses.repartitionByRange(shuffle_partitions(addresses.sparkSession), "address")
+    slices = sliced.withColumn("slice", F.spark_partition_id()).groupBy("slice")
+    return sorted(row[1:] for row in slices.agg(F.min("address"), F.max("address")).collect())
+
+
 def _slices_of(address: str, ends: list[tuple[str, str]]) -> Iterator[tuple[int, bool]]:
     """The slice that owns an address, and any to which it is the adjoining one."""
     number = max(bisect_right(ends, address, key=lambda end: end[0]) - 1, 0)
