@@ -23,11 +23,22 @@ Batches = Iterator[pa.RecordBatch]
 # A task works on about this much text at once. A longer text is never cut; its slice is longer.
 SLICE_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tillframe-tasks.zip"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this library and, unless the session has its own limit, keep Arrow batches small.
+
+    Spark's default batches of text are held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors. Only the first call does anything."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _shipping:
@@ -51,8 +62,13 @@ def utf8(text: Column | str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def frugally(batches: Batches) -> Batches:
+        _share_memory_with_numpy()
+        return work(batches)
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(frugally, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -68,9 +84,10 @@ def measure_texts(
     """A column of type ``kind`` that ``measure`` computes from slices of the binary ``text``."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
+        _share_memory_with_numpy()
         return pa.concat_arrays([measure(texts.slice(*cut)) for cut in _cuts(texts)])
 
-    ship_library(spark)
+    prepare_session(spark)
     # The mark keeps Spark from copying the call into every filter that uses the result.
     return F.arrow_udf(by_slices, kind).asNondeterministic()(text)
 
@@ -95,6 +112,11 @@ def sum_over_tasks(
     return total
 
 
+def _share_memory_with_numpy() -> None:
+    """Arrow's own allocator holds on to what it frees, and a worker lives through many tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _cuts(texts: pa.Array) -> Iterable[tuple[int, int]]:
     _, edges = from_binary(texts)
     return zip(*runs(edges[:-1] // SLICE_BYTES), strict=True)

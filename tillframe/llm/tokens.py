@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillframe.llm.arrays import from_binary, run_sums
@@ -19,6 +20,7 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of about this many words. Beyond that it forgets the later half,
 # since the words it met first tend to be the common ones.
 REMEMBERED_WORDS = 800_000
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
 
 # New words are tokenised as one text, with this word after each to show where their ids end.
 _MARKER = b"\x01"
@@ -53,7 +55,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN.empty_table()
         self.wordwise = _is_wordwise(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +75,13 @@ class Encoder:
 
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.equal(ids, None)
-        for some in batched(words[new], _WORDS_PER_CALL):
-            self._known.update(zip(some, self._ids_of_new_words(some), strict=True))
-        ids[new] = np.fromiter(map(self._known.get, words[new]), object)
-        return pa.array(ids, pa.large_binary())
+            self._known = self._known.slice(0, len(self._known) // 2)
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        ids = map(self._ids_of_new_words, batched(new.to_pylist(), _WORDS_PER_CALL))
+        learnt = pa.table([new, list(chain.from_iterable(ids))], schema=_KNOWN)
+        self._known, both = (pa.concat_tables([old, learnt]) for old in (self._known, known))
+        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
 
     def _ids_of_new_words(self, words: tuple[bytes, ...]) -> list[bytes]:
         marker, ids = self._ids(_MARKER), self._ids((b" %b " % _MARKER).join([*words, b""]))
