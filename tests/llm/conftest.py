@@ -1,9 +1,16 @@
 """Few partitions for these tests, since each starts a Python task."""
 
+import hypothesis
 import pytest
 
 from tests.compare import settings
 
+# Spark works in the background, so the time that an example takes says nothing.
+hypothesis.settings.register_profile(
+    "unhurried", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("unhurried")
+
 
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark):
