@@ -2,7 +2,8 @@
 
 1. Texts with equal sets are counted and go on as one, however many they are.
 2. Only shingles that two sets share can add to an intersection, so the rest are merely counted.
-   A set with too few shared shingles has no link and stops here, as most do.
+   A set with too few shared shingles has no link and stops here. For most sets ``sieve`` proves
+   that from a part of the shingles, and only the others are shuffled in full.
 3. With shingles ordered rarest first, two similar sets have two shingles in common among their
    first few, their *prefixes*. A set goes to the homes of its prefix's shingles.
 4. A crowded home is cut into tiles of bounded size. In each tile the size-aware join of
@@ -39,6 +40,7 @@ from tillframe.llm.shingles import (
     lowest_key,
     map_shared_shingles,
 )
+from tillframe.llm.sieve import possibly_linked, probe_share
 from tillframe.operators.components import connected_components
 from tillframe.operators.joins import lookup
 from tillframe.session import materialize
@@ -100,8 +102,9 @@ def _grouped_rows(docs: DataFrame, width: int, min_percent: int, all_links: bool
     def visit(shared: SharedShingles, sets: pa.Table) -> pa.Table:
         return _visits(shared, sets, min_percent)
 
-    corpus = distinct_sets(docs, width)
-    visits = materialize(map_shared_shingles(corpus, visit, _VISIT), "visits")
+    corpus = distinct_sets(docs, width, probe_share(min_percent))
+    candidates = possibly_linked(corpus, min_percent)
+    visits = materialize(map_shared_shingles(candidates, visit, _VISIT), "visits")
     visits = visits.withColumn("settled", F.lit(False))
     links = _links(_tiles(visits), min_percent) if all_links else _spanning(visits, min_percent)
     roots = connected_components(links, "set_id", "relative").withColumnRenamed("node", "set_id")

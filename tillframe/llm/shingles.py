@@ -42,13 +42,16 @@ class ShingleSets:
     """The texts of a corpus, and their sets.
 
     ``members`` has each input row's ``key``, ``size`` and fingerprint. ``sets`` has each distinct
-    set that is not empty: ``set_id``, fingerprint, ``size``, ``copies`` and its lowest ``key``.
+    set that is not empty: ``set_id``, fingerprint, ``size``, ``copies``, its lowest ``key``, and
+    how many of its shingles are ``probes``. ``hot`` has the shingles that crowd a bucket.
     """
 
     docs: DataFrame
     width: int
+    probe_share: float
     members: DataFrame
     sets: DataFrame
+    hot: Broadcast[pd.DataFrame]
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,12 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[first], np.bincount(owners[first], minlength=len(texts))
 
 
-def distinct_sets(docs: DataFrame, width: int) -> ShingleSets:
+def is_probe(shingles: np.ndarray, share: float) -> np.ndarray:
+    """Which shingles lie in the lowest ``share`` of all hashes."""
+    return shingles < int(share * 2**64)
+
+
+def distinct_sets(docs: DataFrame, width: int, probe_share: float) -> ShingleSets:
     """Fingerprint every text's set, and count the copies of each set."""
 
     def fingerprint(batches: Batches) -> Batches:
@@ -94,6 +102,7 @@ def distinct_sets(docs: DataFrame, width: int) -> ShingleSets:
                     "doc_id": batch["doc_id"],
                     "digest": batch["digest"],
                     "size": sizes,
+                    "probes": run_sums(is_probe(shingles, probe_share), sizes),
                     "sum_a": sum_a.view(np.int64),
                     "sum_b": run_sums(scramble(shingles), sizes, np.uint64).view(np.int64),
                     "recurring": as_lists(shingles[recurs].view(np.int64), run_sums(recurs, sizes)),
@@ -101,17 +110,21 @@ def distinct_sets(docs: DataFrame, width: int) -> ShingleSets:
             )
 
     docs = docs.select(F.col("doc_id").cast("long"), "text").select(document_key(), utf8())
-    schema = "doc_id long, digest long, size long, sum_a long, sum_b long, recurring array<long>"
+    schema = (
+        "doc_id long, digest long, size long, probes long, sum_a long, sum_b long,"
+        " recurring array<long>"
+    )
     members = map_batches(docs.select("key.*", "text"), fingerprint, schema)
     members = members.withColumn("key", F.struct("doc_id", "digest")).drop("doc_id", "digest")
     members = materialize(members, "fingerprints")
     sets = (
         members.filter("size > 0")
-        .groupBy(*FINGERPRINT, "size")
+        .groupBy(*FINGERPRINT, "size", "probes")
         .agg(F.count("*").alias("copies"), lowest_key().alias("key"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    return ShingleSets(docs, width, members, materialize(sets, "shingle-sets"))
+    sets = materialize(sets, "shingle-sets")
+    return ShingleSets(docs, width, probe_share, members, sets, _hot_shingles(members))
 
 
 def lowest_key() -> Column:
@@ -123,13 +136,11 @@ def map_shared_shingles(
     corpus: ShingleSets, work: Callable[[SharedShingles, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the shared shingles of a bucket of sets and to those rows of ``sets``."""
-    total = corpus.sets.agg(F.sum("size")).first()[0] or 0
-    buckets = max(total // SHINGLES_PER_BUCKET + 1, shuffle_partitions(corpus.sets.sparkSession))
-    hot = _hot_shingles(corpus.members)
+    buckets, hot = buckets_for(corpus.sets, "size"), corpus.hot
 
     def keep_shared(postings: pa.Table) -> pa.Table:
         shared = _shared_postings(postings, hot.value)
-        return pa.table(_deal(shared["set_ids"] % _PRIME % buckets, shared))
+        return pa.table(deal(shared["set_ids"] % _PRIME % buckets, shared))
 
     def by_set(postings: pa.Table, sets: pa.Table) -> pa.Table:
         set_ids, shingles, homes, holders = (
@@ -143,15 +154,42 @@ def map_shared_shingles(
         return work(SharedShingles(set_ids[order], shingles[order], homes[order]), sets)
 
     shared = (
-        _postings(corpus, buckets, hot)
+        _postings(corpus, buckets)
         .groupBy("bucket")
-        .applyInArrow(keep_shared, _dealt_schema("set_ids", "shingles", "homes", "holders"))
+        .applyInArrow(keep_shared, dealt_schema("set_ids", "shingles", "homes", "holders"))
     )
     bucket = (F.col("set_id") % _PRIME % buckets).alias("bucket")
     sets = corpus.sets.select(bucket, "set_id", "size", "copies")
     return shared.groupBy("bucket").cogroup(sets.groupBy("bucket")).applyInArrow(by_set, schema)
 
 
+def buckets_for(sets: DataFrame, count: str) -> int:
+    """How many buckets it takes to post ``count`` shingles for each of these sets."""
+    total = sets.agg(F.sum(count)).first()[0] or 0
+    return max(total // SHINGLES_PER_BUCKET + 1, shuffle_partitions(sets.sparkSession))
+
+
+def deal(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket, with each column's values for that bucket as an array."""
+    # numpy sorts narrow integers in linear time.
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    starts, lengths = runs(bucket[order])
+    lists = {name: as_lists(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **lists})
+
+
+def dealt_schema(*columns: str) -> str:
+    return ", ".join(["bucket long", *(f"{name} array<long>" for name in columns)])
+
+
+def first_sightings(values: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which values are neither in ``seen`` nor earlier in the array. All are added to ``seen``."""
+    listed = values.tolist()
+    known = np.fromiter(map(seen.__contains__, listed), bool)
+    seen.update(listed)
+    return ~known & ~_seen_before(values)
+
+
 def _hot_shingles(members: DataFrame) -> Broadcast[pd.DataFrame]:
     """The hot shingles, each with a home and with a rank that stands in for its count."""
     total = members.agg(F.sum(F.size("recurring"))).first()[0] or 0
@@ -165,24 +203,22 @@ def _hot_shingles(members: DataFrame) -> Broadcast[pd.DataFrame]:
     return members.sparkSession.sparkContext.broadcast(table)
 
 
-def _postings(corpus: ShingleSets, buckets: int, hot: Broadcast[pd.DataFrame]) -> DataFrame:
+def _postings(corpus: ShingleSets, buckets: int) -> DataFrame:
     """Every shingle of every distinct set, in the bucket of the shingle or, if hot, of both."""
-    width = corpus.width
+    width, hot = corpus.width, corpus.hot
 
     def post(batches: Batches) -> Batches:
         posted: set[int] = set()
         for batch in text_slices(batches):
-            rows = {id_: row for row, id_ in enumerate(batch["set_id"].to_pylist())}
-            batch = batch.take(pa.array([rows[id_] for id_ in rows.keys() - posted], pa.int64()))
-            posted.update(rows)
+            batch = batch.filter(first_sightings(batch["set_id"].to_numpy(), posted))
             shingles, sizes = shingles_of(batch["text"], width)
             set_ids = np.repeat(batch["set_id"].to_numpy(), sizes)
             is_hot = hot.value.index.get_indexer(shingles.view(np.int64)) >= 0
             bucket = scramble(shingles + set_ids.view(np.uint64) * is_hot) % buckets
-            yield _deal(bucket, {"set_ids": set_ids, "shingles": shingles.view(np.int64)})
+            yield deal(bucket, {"set_ids": set_ids, "shingles": shingles.view(np.int64)})
 
     texts = corpus.docs.join(broadcast_if_few(corpus.sets.select("key", "set_id")), "key")
-    return map_batches(texts.select("set_id", "text"), post, _dealt_schema("set_ids", "shingles"))
+    return map_batches(texts.select("set_id", "text"), post, dealt_schema("set_ids", "shingles"))
 
 
 def _shared_postings(postings: pa.Table, hot: pd.DataFrame) -> dict[str, np.ndarray]:
@@ -208,18 +244,5 @@ def _shared_postings(postings: pa.Table, hot: pd.DataFrame) -> dict[str, np.ndar
     }
 
 
-def _deal(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket, with each column's values for that bucket as an array."""
-    # numpy sorts narrow integers in linear time.
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    starts, lengths = runs(bucket[order])
-    lists = {name: as_lists(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **lists})
-
-
-def _dealt_schema(*columns: str) -> str:
-    return ", ".join(["bucket long", *(f"{name} array<long>" for name in columns)])
-
-
 def _seen_before(values: np.ndarray) -> np.ndarray:
     return pd.Series(values).duplicated().to_numpy()
