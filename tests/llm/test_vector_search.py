@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.compare import assert_matches_sql, tuples
+from tests.compare import assert_matches_sql, plan_of, tuples
 from tests.llm.samples import with_clashes
-from tillframe.llm import definitions, jobs
-from tillframe.llm.vector_search import build_approximations, refine, score_bounds, search
+from tillframe.llm import definitions, jobs, vector_search
+from tillframe.llm.vector_search import build_approximations, refine, score_bounds, search, tiling
 from tillframe.session import local_table
 
 
@@ -30,7 +30,8 @@ def by_brute_force(vectors, queries, k):
 
 
 @pytest.mark.parametrize(("bits", "k"), [(1, 7), (6, 7), (3, 1000)])
-def test_integers_with_ties_and_awkward_rows(spark, bits, k):
+def test_integers_with_ties_and_awkward_rows(spark, monkeypatch, bits, k):
+    monkeypatch.setattr(vector_search, "BLOCK_NUMBERS", 12 * (300 + k))
     vectors = list(enumerate(np.random.default_rng(0).integers(-3, 4, (150, 5)).tolist()))
     vectors += [(200 + copy, [3, 3, 3, 3, 3]) for copy in range(80)]
     vectors += [(300, []), (301, [9]), (301, [9]), (302, [1] * 300)]
@@ -41,7 +42,8 @@ def test_integers_with_ties_and_awkward_rows(spark, bits, k):
 
     index = build_approximations(table(spark, vectors + unusable, "vec_id", "long"), bits)
     asked = table(spark, queries + unusable, "query_id", "long")
-    found = search(index, asked, k, block_vectors=60, block_queries=8)
+    found = search(index, asked, k)
+    assert "hashpartitioning(vector_block" not in plan_of(found)
     assert Counter(tuples(found)) == Counter(by_brute_force(vectors, queries, k))
 
 
@@ -63,6 +65,15 @@ def test_few_exact_vectors_are_read():
     assert read < 100
 
 
+@pytest.mark.parametrize("numbers_per_row", [84, 1_044])
+def test_tiles_fill_the_cores_and_fit_a_task(numbers_per_row):
+    assert tiling(0, 0, numbers_per_row, cores=8) == (1, 1)
+    for sizes in [(50_000, 2_500), (10**6, 1), (10**9, 10**7)]:
+        blocks = tiling(*sizes, numbers_per_row, cores=64)
+        assert math.prod(blocks) >= 64
+        assert max(np.divide(sizes, blocks)) * numbers_per_row <= vector_search.BLOCK_NUMBERS
+
+
 def test_generated_embeddings(spark, large_data):
     found = jobs.nearest_embeddings(spark, large_data)
     assert_matches_sql(found, large_data, definitions.NEAREST_EMBEDDINGS)

@@ -4,8 +4,9 @@ Every component is quantised into one of a few equally filled cells (Weber, Sche
 Quantitative Analysis and Performance Study for Similarity-Search Methods", 1998). A vector's cells
 bound its score for any query from both sides; distance here is the negated score. A search scans
 the cells, and then reads exact vectors, the most promising first, until no bound can beat the k-th
-result. Blocks of queries meet blocks of vectors in tiles of bounded size, and each query's best
-k per tile are merged.
+result. Blocks of queries meet blocks of vectors in tiles, and each query's best k per tile are
+merged. A row is copied once for each block of the other side, so blocks are as large as a task's
+memory and the number of cores allow.
 
 Vectors are arrays of integers, which are scored exactly, or of floats. A row takes no part if its
 id or vector is null, if a component is null or not finite, or if it is so long that a score might
@@ -16,6 +17,7 @@ Other columns are not read.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillframe.llm.arrays import as_binary, edges_of, from_binary, from_lists
+from tillframe.llm.rows import shuffle_partitions
 from tillframe.llm.tasks import Batches, map_batches
 from tillframe.operators.running import first_rows
 from tillframe.session import materialize
 
 CELL_BITS = 6
-BLOCK_VECTORS = 8_192
-BLOCK_QUERIES = 1_024
 
-_QUERIES_PER_SCAN = 128
+# A block of vectors or of queries holds about this many numbers at most, results included.
+BLOCK_NUMBERS = 1 << 21
+MIN_BLOCK_ROWS = 1_024
+
+_BOUNDS_PER_SCAN = 1 << 20
 # Below this squared length, no inner product of two vectors overflows their type.
 _MAX_SQUARED_LENGTH = {"bigint": 2.0**62, "double": 1e300}
 # Bounds are widened by this share of their terms, which is more than rounding can take away.
@@ -71,13 +76,7 @@ def build_approximations(vectors: DataFrame, bits: int = CELL_BITS) -> Approxima
     return ApproximationFile(materialize(rows, "approximations"), marks)
 
 
-def search(
-    index: ApproximationFile,
-    queries: DataFrame,
-    k: int,
-    block_vectors: int = BLOCK_VECTORS,
-    block_queries: int = BLOCK_QUERIES,
-) -> DataFrame:
+def search(index: ApproximationFile, queries: DataFrame, k: int) -> DataFrame:
     """For each ``query_id`` and ``vector``, the ``k`` best rows by ``rank``: ``vec_id``, ``score``.
 
     Rows whose id is the query's own are left out.
@@ -86,19 +85,24 @@ def search(
         raise ValueError("k must be positive")
     asked = _usable(queries, "query_id").withColumn("query", F.monotonically_increasing_id())
     asked, marks = materialize(asked, "queries"), index.marks
-    vector_blocks = index.rows.count() // block_vectors + 1
-    query_blocks = asked.count() // block_queries + 1
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    vector_blocks, query_blocks = tiling(index.rows.count(), asked.count(), len(marks) + k, cores)
+    tasks = min(vector_blocks * query_blocks, max(shuffle_partitions(queries.sparkSession), cores))
 
     def in_tiles(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         # A row's place in the stored files deals even equal rows apart, and alike on every retry.
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         dealt = rows.withColumn(own, F.pmod(place, F.lit(blocks)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # Tiles cost the same, so they are dealt to the tasks in turn; hashing would pile some up.
+        number = F.col("vector_block").cast("long") * query_blocks + F.col("query_block")
+        placed = copied.withColumn("task", (number % tasks).cast("int"))
+        return placed.repartitionById(tasks, "task")
 
     def search_tile(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         return _search_tile(vectors, queries, marks, k)
 
-    tile = ["vector_block", "query_block"]
+    tile = ["vector_block", "query_block", "task"]
     vectors = in_tiles(index.rows, tile[0], vector_blocks, tile[1], query_blocks)
     asked = in_tiles(asked, tile[1], query_blocks, tile[0], vector_blocks)
     exact = _component_type(vectors) == _component_type(asked) == "bigint"
@@ -108,6 +112,13 @@ def search(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def tiling(vectors: int, queries: int, numbers_per_row: int, cores: int) -> tuple[int, int]:
+    """How many blocks to cut the vectors and the queries into. Square tiles copy least."""
+    for_all_cores = max(math.isqrt(vectors * queries // cores), vectors // cores, MIN_BLOCK_ROWS)
+    rows = max(min(for_all_cores, BLOCK_NUMBERS // numbers_per_row), 1)
+    return max(math.ceil(vectors / rows), 1), max(math.ceil(queries / rows), 1)
+
+
 def score_bounds(
     queries: np.ndarray, middles: np.ndarray, radii: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -186,8 +197,9 @@ def _search_tile(vectors: pa.Table, queries: pa.Table, marks: np.ndarray, k: int
 
     rows = np.full((len(asked), min(k, len(ids))), -1)
     scores = np.zeros(rows.shape, np.result_type(exact, asked))
-    for start in range(0, len(asked), _QUERIES_PER_SCAN):
-        scanned = asked[start : start + _QUERIES_PER_SCAN].astype(np.float64)
+    at_once = _BOUNDS_PER_SCAN // max(len(ids), 1) + 1
+    for start in range(0, len(asked), at_once):
+        scanned = asked[start : start + at_once].astype(np.float64)
         bounds = zip(*score_bounds(scanned, middles, radii), strict=True)
         for number, (least, most) in enumerate(bounds, start):
             own = ids == query_ids[number]
