@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillframe.llm.arrays import as_lists, edges_of, from_lists, ranges
 from tillframe.llm.overlap_join import OVERLAP, choose_boundary, overlapping_sets
-from tillframe.llm.rows import broadcast_if_few, document_key, without_keys
+from tillframe.llm.rows import document_key, join_by_key, without_keys
 from tillframe.llm.shingles import (
     FINGERPRINT,
     SharedShingles,
@@ -90,7 +90,7 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     keyed = docs.select(F.struct("*").alias("row"), document_key())
-    once = keyed.join(broadcast_if_few(repeated), "key", "left_semi").dropDuplicates(["key"])
+    once = join_by_key(keyed, repeated).dropDuplicates(["key"])
     return kept.union(once.select("row.*"))
 
 

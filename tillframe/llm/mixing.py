@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.llm.rows import broadcast_if_few, document_key, uniform
+from tillframe.llm.rows import document_key, join_by_key, uniform
 from tillframe.session import materialize
 
 BUCKETS = 1 << 17
@@ -167,8 +167,8 @@ def fit_rates(
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of the rated ``docs``, unchanged, as many times as its ``copies`` say."""
-    changed = broadcast_if_few(mixture.rates.filter("copies != 1").select("key", "copies"))
-    keyed = docs.select(F.struct("*").alias("row"), document_key()).join(changed, "key", "left")
+    changed = mixture.rates.filter("copies != 1").select("key", "copies")
+    keyed = join_by_key(docs.select(F.struct("*").alias("row"), document_key()), changed, "left")
     copies = F.coalesce("copies", F.lit(1)).cast("int")
     return keyed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 

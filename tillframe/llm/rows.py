@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Tables of keys and a few numbers are broadcast up to this many rows, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 500_000
 
+# Beyond that a Bloom filter of this many 64-bit words is broadcast, until it is too full to help.
+FILTER_WORDS = 1 << 20
+MAX_KEYS_PER_WORD = 32
+
 
 def document_key() -> Column:
     """The column ``key``: never null, and shared only by rows with the same id and text."""
@@ -40,4 +44,40 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``key`` is not among the keys of ``unwanted``."""
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return keyed.join(broadcast_if_few(unwanted.select("key")), "key", "left_anti").select("row.*")
+    return join_by_key(keyed, unwanted.select("key"), "left_anti").select("row.*")
+
+
+def join_by_key(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner, left or left_anti join on ``key`` that shuffles few of the ``wide`` rows.
+
+    ``narrow`` should be stored. If it is too long to broadcast, the wide rows that a Bloom filter
+    shows to have no match go around the shuffle. The result is that of a plain join at any size.
+    """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"rows cannot go around a {how} join")
+    count = narrow.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return wide.join(F.broadcast(narrow), "key", how)
+    if count > FILTER_WORDS * MAX_KEYS_PER_WORD:
+        return wide.join(narrow, "key", how)
+
+    word, bits = _filter_place(F.col("key").cast(dict(narrow.dtypes)["key"]))
+    bloom = narrow.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    tested = wide.join(F.broadcast(bloom), word == bloom.word, "left")
+    may_match = bloom.bits.bitwiseAND(bits).eqNullSafe(bits)
+    own = [wide[name] for name in wide.columns]
+    joined = tested.filter(may_match).select(own).join(narrow, "key", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(tested.filter(~may_match).select(own), allowMissingColumns=True)
+
+
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """The word of the Bloom filter that stands for a key, and the key's three bits in it."""
+    lot = F.xxhash64(key)
+    # A shift takes only the lowest six bits of its distance.
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(lot, F.lit(draw)))
+        for draw in range(3)
+    )
+    return F.pmod(lot, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.llm.arrays import as_lists, edges_of, from_lists, run_sums, runs, scramble
-from tillframe.llm.rows import broadcast_if_few, document_key, shuffle_partitions
+from tillframe.llm.rows import document_key, join_by_key, shuffle_partitions
 from tillframe.llm.tasks import Batches, map_batches, text_slices, utf8
 from tillframe.llm.words import split_words
 from tillframe.session import materialize
@@ -217,7 +217,7 @@ def _postings(corpus: ShingleSets, buckets: int) -> DataFrame:
             bucket = scramble(shingles + set_ids.view(np.uint64) * is_hot) % buckets
             yield deal(bucket, {"set_ids": set_ids, "shingles": shingles.view(np.int64)})
 
-    texts = corpus.docs.join(broadcast_if_few(corpus.sets.select("key", "set_id")), "key")
+    texts = join_by_key(corpus.docs, corpus.sets.select("key", "set_id"))
     return map_batches(texts.select("set_id", "text"), post, dealt_schema("set_ids", "shingles"))
 
 
