@@ -3,9 +3,6 @@
 Each stage takes what the one before it kept. All but the last return rows of ``documents``.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
-
-Where local disk is short, add ``--conf spark.io.compression.codec=zstd``: finding near duplicates
-in a large corpus shuffles its texts once.
 """
 
 from __future__ import annotations
