@@ -10,22 +10,32 @@ the markup, but has two blind spots, for which the markup is used where it says
 - Two articles may share a sentence. A shared paragraph stays if it is in a declared article, or
   in the element that holds most of the page's own text.
 
-The sorted pages are cut into even slices, each with a copy of the page on either side of it, so a
-host of any size is spread out and the text is shuffled once.
+A copy of a page would take the article away with the template. So a run of adjacent exact or near
+copies counts as one page: the neighbours of each member are the pages on either side of the run,
+however long it is. Short articles in a long template look like such a run too. Its members are
+therefore compared with each other if they differ in more than numbers and share no text with those
+neighbours.
+
+The sorted pages are cut into even slices, so a host of any size is spread out. The text is shuffled
+once and read twice: first to learn what lies beyond the ends of each slice, from the hashed lines
+of four of its pages, and then to compare.
 
 Null html is empty and gives an empty text. Pages of any length are read whole. A page without a
-host, or alone on it, has no partner. A neighbour with the same text, such as a repeated row, is no
-partner either; every row gets its own result, null ids included. Of two equally near neighbours
-the earlier is taken. An empty table gives an empty result. Other columns are not read.
+host, or alone on it but for its copies, has no partner. A page without text neither has nor is one.
+Every row gets its own result, null ids included. Of two equally near neighbours the earlier is
+taken. An empty table gives an empty result. Other columns are not read.
 """
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
+from operator import attrgetter, itemgetter
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +44,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from tillframe.llm.markup import Line, host_of, page_lines, path_of
 from tillframe.llm.rows import shuffle_partitions
@@ -43,9 +54,10 @@ from tillframe.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices,
 COPY_SHARE = 0.9
 
 _SEPARATOR = "\x01"
+_NUMERALS = b"0123456789.,"
 _ROWS_AT_ONCE = 64
 _PARSED = (
-    "slice int, own boolean, address string, page_id long, url string,"
+    "slice int, address string, page_id long, url string,"
     " lines array<struct<text: string, furniture: boolean, prose_in: int, declared: boolean>>"
 )
 _EXTRACTED = (
@@ -54,17 +66,40 @@ _EXTRACTED = (
 )
 
 
-class _Page(NamedTuple):
-    """``own`` is false for a copy that is in the slice only to be someone's neighbour."""
+class _Outline(NamedTuple):
+    """What comparing needs of a page: each line's hash and length, which is 0 for furniture.
+
+    ``wording`` is a hash of the text without its furniture and its numbers.
+    """
 
-    slice: int
-    own: bool
     address: str
     page_id: int | None
+    digests: list[int]
+    lengths: list[int]
+    wording: int
+
+
+class _Page(NamedTuple):
+    outline: _Outline
     url: str | None
     lines: list[Line]
 
 
+class _Side(NamedTuple):
+    """To one side of a page: the next page with text, and the first beyond its run of copies."""
+
+    adjacent: _Outline | None = None
+    beyond: _Outline | None = None
+
+
+class _Match(NamedTuple):
+    """The places of the lines that a page shares with another, and their share of its text."""
+
+    partner_id: int | None
+    shared: set[int]
+    share: float
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each ``page_id``, ``url`` and ``html``: the main ``text`` and its ``n_chars``.
 
@@ -74,7 +109,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     parts = host_of("url"), path_of("url"), F.col("page_id").cast("string")
     address = F.make_valid_utf8(F.concat_ws(_SEPARATOR, *parts)).alias("address")
-    ends = _slice_ends(pages.select(address))
+    starts = _slice_starts(pages.select(address))
     parsed_schema, result_schema = (
         to_arrow_schema(StructType.fromDDL(schema)) for schema in (_PARSED, _EXTRACTED)
     )
@@ -83,28 +118,32 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             found = []
             for address, page_id, url, html in zip(*batch.to_pydict().values(), strict=True):
-                lines = page_lines(html)
-                found += [(*to, address, page_id, url, lines) for to in _slices_of(address, ends)]
+                number = max(bisect_right(starts, address) - 1, 0)
+                found.append((number, address, page_id, url, page_lines(html)))
             yield _as_batch(found, parsed_schema)
 
+    url = F.make_valid_utf8("url").alias("url")
+    raw = pages.select(address, F.col("page_id").cast("long"), url, utf8("html"))
+    sliced = map_batches(raw, parse, _PARSED).repartitionById(max(len(starts), 1), "slice")
+    order = "slice", F.size("lines") > 0, "address", F.xxhash64("url", "lines")
+    ordered = _shuffled_once(sliced).sortWithinPartitions(*order)
+    surroundings = _surroundings(ordered)
+
     def compare(batches: Batches) -> Batches:
         found, size = [], 0
-        for page, neighbours in _with_neighbours(_parsed_pages(batches)):
-            text, *account = _extract(page, neighbours)
-            found.append((page.page_id, page.url, text, len(text), *account))
-            if (size := size + len(text) + len(page.address)) >= SLICE_BYTES:
-                yield _as_batch(found, result_schema)
-                found, size = [], 0
+        for number, members in _slices(batches):
+            for page, sides in _with_sides(members, *surroundings.get(number, [_Side()] * 2)):
+                text, *account = _extract(page, sides)
+                found.append((page.outline.page_id, page.url, text, len(text), *account))
+                if (size := size + len(text) + len(page.outline.address)) >= SLICE_BYTES:
+                    yield _as_batch(found, result_schema)
+                    found, size = [], 0
         yield _as_batch(found, result_schema)
 
-    url = F.make_valid_utf8("url").alias("url")
-    raw = pages.select(address, F.col("page_id").cast("long"), url, utf8("html"))
-    sliced = map_batches(raw, parse, _PARSED).repartitionById(max(len(ends), 1), "slice")
-    ordered = sliced.sortWithinPartitions("address", F.xxhash64("url", "lines"))
     return map_batches(ordered, compare, _EXTRACTED)
 
 
-def aligned_lines(ours: Sequence[str], theirs: Sequence[str]) -> set[int]:
+def aligned_lines(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> set[int]:
     """The places in ``ours`` of a longest common subsequence with ``theirs``."""
     codes = {line: code for code, line in enumerate(set(ours) & set(theirs))}
     places = [place for place, line in enumerate(ours) if line in codes]
@@ -133,65 +172,154 @@ def _subsequence_lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return row
 
 
-def _slice_ends(addresses: DataFrame) -> list[tuple[str, str]]:
-    """The first and last address of each slice.
+def _slice_starts(addresses: DataFrame) -> list[str]:
+    """The first address of each slice.
 
     The number of slices is given, or Spark would fit it to the addresses and not to the pages.
     """
     sliced = addresses.repartitionByRange(shuffle_partitions(addresses.sparkSession), "address")
     slices = sliced.withColumn("slice", F.spark_partition_id()).groupBy("slice")
-    return sorted(row[1:] for row in slices.agg(F.min("address"), F.max("address")).collect())
-
-
-def _slices_of(address: str, ends: list[tuple[str, str]]) -> Iterator[tuple[int, bool]]:
-    """The slice that owns an address, and any to which it is the adjoining one."""
-    number = max(bisect_right(ends, address, key=lambda end: end[0]) - 1, 0)
-    yield number, True
-    if address == ends[number][0] and number > 0:
-        yield number - 1, False
-    if address == ends[number][1] and number + 1 < len(ends):
-        yield number + 1, False
-
-
-def _parsed_pages(batches: Batches) -> Iterator[_Page]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist():
-                yield _Page(**row | {"lines": [Line(**line) for line in row["lines"]]})
-
-
-def _with_neighbours(pages: Iterator[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each of the slice's own pages with its neighbours on the same host, the nearer first."""
-    before = page = None
-    for after in chain(pages, [None]):
-        if page and page.own:
-            host, path, *_ = page.address.split(_SEPARATOR)
-            site = host + _SEPARATOR
-            near = [other for other in (before, after) if other and other.address.startswith(site)]
-            near.sort(key=lambda other: -len(commonprefix([site + path, other.address])))
-            yield page, near if host else []
-        before, page = page, after
-
-
-def _choose_partner(page: _Page, neighbours: list[_Page]) -> tuple[int | None, set[int]]:
-    """The id of the nearest neighbour that is no copy of the page, and the lines they share."""
-    texts = [line.text for line in page.lines]
-    lengths = [0 if line.furniture else len(line.text) for line in page.lines]
-    best, least_shared = (None, set()), sum(lengths)
-    for other in filter(lambda other: other.lines, neighbours):
-        shared = aligned_lines(texts, [line.text for line in other.lines])
-        length = sum(lengths[place] for place in shared)
-        if length <= COPY_SHARE * sum(lengths):
-            return other.page_id, shared
-        if length < least_shared:
-            # A short article in a long template looks like a copy from both sides.
-            best, least_shared = (other.page_id, shared), length
-    return best
-
-
-def _extract(page: _Page, neighbours: list[_Page]) -> tuple[str, int | None, int, int]:
+    return sorted(start for _, start in slices.agg(F.min("address")).collect())
+
+
+def _shuffled_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind one RDD, so that all jobs on them read the same shuffle files."""
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+
+
+def _slices(batches: Batches) -> Iterator[tuple[int, Iterator[_Page]]]:
+    rows = (
+        row
+        for batch in batches
+        for start in range(0, len(batch), _ROWS_AT_ONCE)
+        for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+    )
+    for number, members in groupby(rows, itemgetter("slice")):
+        yield number, map(_as_page, members)
+
+
+def _as_page(row: dict) -> _Page:
+    lines = [Line(**line) for line in row["lines"]]
+    digests = [xxh3_64_intdigest(line.text.encode()) for line in lines]
+    lengths = [0 if line.furniture else len(line.text) for line in lines]
+    text = "".join(line.text for line in lines if not line.furniture)
+    wording = xxh3_64_intdigest(text.encode().translate(None, _NUMERALS))
+    outline = _Outline(row["address"], row["page_id"], digests, lengths, wording)
+    return _Page(outline, row["url"], lines)
+
+
+def _surroundings(ordered: DataFrame) -> dict[int, tuple[_Side, _Side]]:
+    """For each slice with text, what lies before its first page and after its last."""
+
+    def find_rims(batches: Batches) -> Batches:
+        for number, members in _slices(batches):
+            if rim := _rim(page.outline for page in members if page.lines):
+                yield pa.record_batch({"slice": [number], "rim": [pickle.dumps(rim)]})
+
+    found = sorted(map_batches(ordered, find_rims, "slice long, rim binary").collect())
+    rims = [(number, pickle.loads(rim)) for number, rim in found]
+    before = dict(_sides_behind(rims))
+    after = dict(_sides_behind((number, rim[::-1]) for number, rim in reversed(rims)))
+    return {number: (before[number], after[number]) for number in before}
+
+
+def _rim(pages: Iterator[_Outline]) -> list[_Outline | None]:
+    """A slice's first page, the one after its first run, the one before its last run, and its last.
+
+    The middle two are None if the slice is all one run.
+    """
+    first = last = next(pages, None)
+    after_first_run = before_last_run = None
+    for page in pages:
+        if not _are_copies(last, page):
+            after_first_run, before_last_run = after_first_run or page, last
+        last = page
+    return [first, after_first_run, before_last_run, last] if first else []
+
+
+def _sides_behind(rims: Iterable[tuple[int, list]]) -> Iterator[tuple[int, _Side]]:
+    """What lies behind each slice on a walk through them, where a run may span many slices."""
+    adjacent = beyond = None
+    for number, (first, _, before_last_run, last) in rims:
+        if adjacent and not _are_copies(adjacent, first):
+            beyond = adjacent
+        yield number, _Side(adjacent, beyond)
+        adjacent, beyond = last, before_last_run or beyond
+
+
+def _with_sides(
+    pages: Iterator[_Page], before: _Side, after_slice: _Side
+) -> Iterator[tuple[_Page, list[_Side]]]:
+    """Each page of a slice with what lies on either side of it. Pages without text come first.
+
+    The members of a run wait for its end, in a temporary file if they are many.
+    """
+    with SpooledTemporaryFile(SLICE_BYTES) as held:
+        waiting = 0
+        for page, following in pairwise(chain(pages, [None])):
+            if not page.lines:
+                yield page, []
+            elif following and _are_copies(page.outline, following.outline):
+                pickle.dump((page, before, following.outline), held)
+                before, waiting = _Side(page.outline, before.beyond), waiting + 1
+            else:
+                after = _Side(following.outline, following.outline) if following else after_slice
+                held.seek(0)
+                for _ in range(waiting):
+                    member, behind, adjacent = pickle.load(held)
+                    yield member, [behind, _Side(adjacent, after.beyond)]
+                held.seek(0)
+                yield page, [before, after]
+                before, waiting = _Side(page.outline, page.outline), 0
+
+
+def _on_one_host(one: _Outline, other: _Outline) -> bool:
+    host = one.address.partition(_SEPARATOR)[0]
+    return bool(host) and other.address.startswith(host + _SEPARATOR)
+
+
+def _match(page: _Outline, other: _Outline) -> _Match:
+    shared = aligned_lines(page.digests, other.digests)
+    length = sum(page.lengths[place] for place in shared)
+    return _Match(other.page_id, shared, length / (sum(page.lengths) or 1))
+
+
+def _are_copies(one: _Outline, other: _Outline) -> bool:
+    """Whether each has nearly all of the other's text, or one is the greater part of the other."""
+    if not _on_one_host(one, other) or (share := _match(one, other).share) <= 0.5:
+        return False
+    less, more = sorted([share, _match(other, one).share])
+    return less > COPY_SHARE or (more == 1 and less > 0.5)
+
+
+def _matches(page: _Outline, others: Iterable[_Outline | None]) -> list[_Match]:
+    """The page compared with those of ``others`` that are on its host, the nearer first."""
+    place = _SEPARATOR.join(page.address.split(_SEPARATOR)[:2])
+    near = [other for other in others if other and _on_one_host(page, other)]
+    near.sort(key=lambda other: -len(commonprefix([place, other.address])))
+    return [_match(page, other) for other in near]
+
+
+def _choose_partner(page: _Outline, sides: list[_Side]) -> _Match:
+    """The comparison with the nearest page that is no copy of this one."""
+    outside = [match for match in _matches(page, (s.beyond for s in sides)) if match.share < 1]
+    in_run = [side.adjacent for side in sides if side.adjacent != side.beyond]
+    reworded = _matches(page, (other for other in in_run if other.wording != page.wording))
+    # A short article in a long template looks like a copy of every page with that template.
+    if alike := [match for match in reworded if COPY_SHARE < match.share < 1]:
+        suitable = [match for match in outside if match.shared]
+    else:
+        alike, suitable = outside, [match for match in outside if match.share <= COPY_SHARE]
+    if suitable:
+        return suitable[0]
+    alike = alike or [match for match in reworded if match.share < 1]
+    return min(alike, key=attrgetter("share"), default=_Match(None, set(), 0))
+
+
+def _extract(page: _Page, sides: list[_Side]) -> tuple[str, int | None, int, int]:
     """The main text, the partner's id, and the numbers of shared and of marked lines removed."""
-    partner_id, shared = _choose_partner(page, neighbours)
+    partner_id, shared, _ = _choose_partner(page.outline, sides)
     own_text: Counter[int] = Counter()
     for place, line in enumerate(page.lines):
         if place not in shared and not line.furniture:
