@@ -16,7 +16,7 @@ from tillframe.llm import jaccard, jobs, language_id, mixing, packing, quality
 from tillframe.session import build_session, materialize, scratch_scope
 
 # Repeating documents would undo the stage before, so the mixture is made by leaving some out.
-MIXTURE_SHARE, MAX_RATE = 0.75, 1.0
+MAX_RATE = 1.0
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the documents so that each domain has its target share of the tokens."""
-    return mixing.resample(docs, jobs.fit_mixture(docs, sf_dir, MIXTURE_SHARE, MAX_RATE))
+    """Thin out the documents only as far as each domain's target share of the tokens needs."""
+    return mixing.resample(docs, jobs.fit_mixture(docs, sf_dir, max_rate=MAX_RATE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,6 +70,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(tuples(packed)) == Counter(tuples(docs.select("doc_id")))
 
 
+@pytest.mark.parametrize("given", [(500, 190, 190), (1500, 190, 600)])
+def test_mixing_keeps_as_much_as_the_scarcest_language_allows(spark, tmp_path, given):
+    languages = Counter(dict(zip(SYLLABLES, given, strict=True))).elements()
+    rows = [(at, prose(at, 60, lang), lang, "web", None) for at, lang in enumerate(languages)]
+    folder = write_folder(spark, tmp_path, documents=rows, labels=[(row[0], 1, 0) for row in rows])
+    docs = jobs.read_table(spark, folder, "documents")
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, folder)
+    kept = Counter(row.lang for row in mixed.collect())
+    assert [kept[lang] for lang in SYLLABLES] == pytest.approx([500, 190, 190], rel=0.15)
+    assert kept["de"] == pytest.approx(190, rel=0.01)
+
+
 def test_generated_documents_end_as_whole_sequences(spark, small_data):
     pieces = corpus_pipeline.run(spark, small_data).toPandas()
     junk = jobs.read_table(spark, small_data, "labels").filter("quality = 0").toPandas()

@@ -30,7 +30,7 @@ from tillframe.llm import (
 )
 from tillframe.llm.rows import labelled_sample
 from tillframe.llm.tasks import measure_texts, utf8
-from tillframe.session import scratch_folder
+from tillframe.session import materialize, scratch_folder
 
 # Classifiers are fitted on at most this many labelled documents. All else uses every row.
 MAX_TRUSTED_EXAMPLES = 200_000
@@ -66,12 +66,18 @@ def fit_languages(docs: DataFrame, folder: str) -> language_id.TextModel:
 
 
 def fit_mixture(
-    docs: DataFrame, folder: str, budget_share: float, max_rate: float
+    docs: DataFrame, folder: str, budget_share: float | None = None, max_rate: float = 1.0
 ) -> mixing.Mixture:
-    """Rates for ``TARGET_WEIGHTS``, with the domains learnt from documents labelled as good."""
+    """Rates for ``TARGET_WEIGHTS``, with the domains learnt from documents labelled as good.
+
+    Without a ``budget_share`` the mixture is as large as its scarcest domain allows.
+    """
     examples = _vetted(docs, folder, MAX_DOMAIN_EXAMPLES).selectExpr("text", "lang AS domain")
     classifier = mixing.fit_domain_classifier(examples, list(TARGET_WEIGHTS))
     memberships = mixing.domain_memberships(docs, classifier)
+    if budget_share is None:
+        memberships = materialize(memberships, "memberships")
+        budget_share = mixing.largest_budget_share(memberships, TARGET_WEIGHTS, max_rate)
     return mixing.fit_rates(memberships, TARGET_WEIGHTS, budget_share, max_rate)
 
 

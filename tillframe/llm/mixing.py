@@ -109,6 +109,21 @@ def domain_memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFra
     return summed.withColumn("odds", odds).select("key", "n_rows", "n_tokens", posterior)
 
 
+def largest_budget_share(
+    memberships: DataFrame, weights: Mapping[str, float], max_rate: float
+) -> float:
+    """The ``budget_share`` at which the domain that is scarcest for its weight is just used up.
+
+    A domain without members or without weight sets no limit.
+    """
+    tokens = F.col("n_rows") * F.col("n_tokens")
+    sums = memberships.agg(*[F.sum(tokens * p) for p in _entries("posterior", weights)]).first()
+    available = [total or 0.0 for total in sums]
+    wanted = [(a, w) for a, w in zip(available, weights.values(), strict=True) if a > 0 and w > 0]
+    budget = min((a / w for a, w in wanted), default=0.0) * sum(w for _, w in wanted)
+    return max_rate * budget / (sum(available) or 1)
+
+
 def fit_rates(
     memberships: DataFrame,
     weights: Mapping[str, float],
