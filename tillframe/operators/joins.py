@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillframe.operators.partitions import spread, tasks_for, usual_tasks
 from tillframe.session import materialize
 
 # Hot keys are spotted on this fraction of the rows, or on this many bytes of keys if that is more.
@@ -20,8 +21,7 @@ PROBE_BYTES = 1 << 20
 REMEMBERED_PROBES = 64
 MIN_SIGHTINGS = 20
 
-# A hot key holds at least one part in this many of the rows, so there are never more than this.
-# Lighter skew is left to adaptive execution.
+# At most this many keys are salted. A join with more hot keys is left to adaptive execution.
 MAX_HOT_KEYS = 500
 
 SALTS_PER_PARTITION = 8
@@ -52,7 +52,8 @@ def lookup(
 
     Small parents are broadcast by Spark, and then skew is harmless. Otherwise the rows of each
     hot key are dealt over many partitions by a hash of their ``spread_by`` column, and only that
-    key's parent is copied to meet them. A retried task deals its rows the same way.
+    key's parent is copied to meet them. A retried task deals its rows the same way. Large tables
+    are joined in a number of partitions that grows with them, so what one task sorts does not.
 
     ``how`` is inner, left, left_semi or left_anti. ``keys_from`` is a cheaper frame with the same
     keys as ``rows`` in which to look for the hot ones.
@@ -63,17 +64,23 @@ def lookup(
     if fits_broadcast(parents):
         return rows.join(parents, keys, how)
 
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
-    salts = _salts_of_hot_keys(rows if keys_from is None else keys_from, key_hash)
-    if not salts:
-        return rows.join(parents, keys, how)
+    key_hash, tasks = _key_hash(rows, keys), tasks_for(rows, parents)
+    salts = _salts_of_hot_keys(rows if keys_from is None else keys_from, key_hash, tasks)
+    if salts:
+        salt_counts = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+        copies = F.when(key_hash.isin(list(salts)), salt_counts[key_hash]).otherwise(1)
+        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies).cast("int"))
+        parents = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+        keys.append(_SALT)
+    if tasks > usual_tasks(rows.sparkSession) and len(salts) < MAX_HOT_KEYS:
+        rows, parents = spread(rows, keys, tasks), spread(parents, keys, tasks)
+    return rows.join(parents, keys, how).drop(_SALT)
+
 
-    salt_counts = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    copies = F.when(key_hash.isin(list(salts)), salt_counts[key_hash]).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies).cast("int"))
-    copied = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """Whether a row's key is one that would overload one of this many tasks."""
+    key_hash = _key_hash(rows, keys)
+    return key_hash.isin(list(_salts_of_hot_keys(rows, key_hash, tasks)))
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -113,9 +120,14 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    types = dict(rows.dtypes)
+    return F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+
+
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column, tasks: int) -> dict[int, int]:
     """For the hash of each key that would fill half a partition, how many ways to split it."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks)
     keys = rows.select(key_hash.alias("key"))
     question = keys.semanticHash(), partitions
     if (salts := dict(_probes.copy()).get(question)) is not None:
@@ -127,7 +139,8 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
         sightings = sightings.coalesce(1)  # The sample is no larger than PROBE_BYTES.
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = sightings.filter(F.col("count") >= MIN_SIGHTINGS).select("key", share.alias("share"))
-    hot = hot.filter(F.col("share") >= max(0.5 / partitions, 1 / MAX_HOT_KEYS)).collect()
+    hot = hot.filter(F.col("share") >= 0.5 / partitions)
+    hot = hot.orderBy(F.desc("share"), "key").take(MAX_HOT_KEYS)
     salts = {row.key: math.ceil(row.share * partitions * SALTS_PER_PARTITION) for row in hot}
     _probes.append((question, salts))
     return salts
