@@ -7,6 +7,9 @@ shingles whose hash lies in a fixed range. A set for which that proof fails goes
 A probe crosses the shuffle as one number, with a few bits for the shingle, its *mark*, and the rest
 for the set, its *tag*. A clash of marks or of tags can only make a probe look shared, and so can a
 copy of a text. So the sieve may pass a set in vain, but never stops one that has a link.
+
+Each shared probe then goes back to its set as a bare tag, in arrays like those it came in. A row
+for each set and bucket would grow with both, and so with the square of the corpus.
 """
 
 from __future__ import annotations
@@ -48,20 +51,25 @@ def probe_share(min_percent: int) -> float:
 
 def possibly_linked(corpus: ShingleSets, min_percent: int) -> ShingleSets:
     """The corpus without the ``sets`` that are proven to resemble no other set."""
-    tag_bits = TAG_BITS
+    tag_bits, buckets = TAG_BITS, buckets_for(corpus.sets, "probes")
 
-    def count_shared(bucket: pa.Table) -> pa.Table:
+    def keep_shared(bucket: pa.Table) -> pa.Table:
         marks, tags = np.divmod(np.sort(from_lists(bucket["probes"])[0]), 1 << tag_bits)
         _, lengths = runs(marks)
         is_shared = np.repeat(lengths > 1, lengths) | (marks == _KNOWN_SHARED)
-        return pa.table(list(np.unique(tags[is_shared], return_counts=True)), ["tag", "shared"])
+        tags = np.sort(tags[is_shared])  # Runs of one tag compress well.
+        return pa.table(deal(tags % buckets, {"tags": tags}))
+
+    def count_shared(bucket: pa.Table) -> pa.Table:
+        tags, _ = from_lists(bucket["tags"])
+        return pa.table(list(np.unique(tags, return_counts=True)), ["tag", "shared"])
 
     shared = (
-        _probes(corpus, tag_bits)
+        _probes(corpus, tag_bits, buckets)
+        .groupBy("bucket")
+        .applyInArrow(keep_shared, dealt_schema("tags"))
         .groupBy("bucket")
         .applyInArrow(count_shared, "tag long, shared long")
-        .groupBy("tag")
-        .agg(F.sum("shared").alias("shared"))
     )
     tagged = corpus.sets.withColumn("tag", F.pmod("sum_a", F.lit(1 << tag_bits)))
     own = F.col("probes") - F.coalesce("shared", F.lit(0))
@@ -70,10 +78,9 @@ def possibly_linked(corpus: ShingleSets, min_percent: int) -> ShingleSets:
     return replace(corpus, sets=materialize(passed, "sieved-sets"))
 
 
-def _probes(corpus: ShingleSets, tag_bits: int) -> DataFrame:
+def _probes(corpus: ShingleSets, tag_bits: int, buckets: int) -> DataFrame:
     """The probes of every text by bucket. A task posts each set once, however often it reads it."""
     width, share, hot = corpus.width, corpus.probe_share, corpus.hot
-    buckets = buckets_for(corpus.sets, "probes")
 
     def post(batches: Batches) -> Batches:
         posted: set[int] = set()
